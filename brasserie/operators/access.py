@@ -34,6 +34,8 @@ def _grants(access_grant: DataFrame, resource: str) -> tuple[DataFrame, DataFram
 
 def _pair_with_all(rows: DataFrame, whole: DataFrame, limit: int) -> DataFrame:
     """Every row once for each principal in ``whole``."""
+    if limit < 1:
+        raise ValueError("limit must be at least 1")
     count = whole.count()
     if count == 0:
         return rows.withColumn("principal", F.lit(None).cast("string")).where(F.lit(False))
