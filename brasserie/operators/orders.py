@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasserie.functions import money_product, strict_sum
+from brasserie.sources.sinks import cut_lineage
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -107,7 +108,11 @@ def _apply_deltas(meal_order: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def apply_line_changes(
-    line_change: DataFrame, order_line: DataFrame, meal_order: DataFrame, dish: DataFrame
+    line_change: DataFrame,
+    order_line: DataFrame,
+    meal_order: DataFrame,
+    dish: DataFrame,
+    materialize: bool = False,
 ) -> dict[str, DataFrame]:
     """Apply a feed of order-line inserts (+1) and deletes (-1) in ``change_seq`` order.
 
@@ -120,6 +125,9 @@ def apply_line_changes(
     from whether the stored lines hold the key). Inserts must also name a
     known order and dish and a quantity of at least 1 (NULL passes).
 
+    With ``materialize`` the replayed feed is checkpointed once, so the three
+    results below do not replay it three times.
+
     Returns ``totals`` (one row per order: id, time, new total), ``lines``
     (the order lines after the feed) and ``rejected`` (changes not applied,
     with a reason).
@@ -147,13 +155,17 @@ def apply_line_changes(
         .when(is_insert & (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(~F.col("sign").isin(1, -1), F.lit("bad_sign"))
     )
-    enriched = enriched.withColumn("static_reason", static_reason)
-    eligible = enriched.where(F.col("static_reason").isNull())
-    by_key = Window.partitionBy(*key).orderBy("change_seq")
-    previous = F.lag("sign").over(by_key)
+    before = Window.partitionBy(*key).orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+    eligible = F.col("static_reason").isNull()
+    previous = F.last(F.when(eligible, F.col("sign")), ignorenulls=True).over(before)
     held_before = F.when(previous.isNull(), F.col("stored")).otherwise(previous == 1)
-    replayed = eligible.withColumn("applied", F.when(is_insert, ~held_before).otherwise(held_before))
+    replayed = enriched.withColumn("static_reason", static_reason).withColumn(
+        "applied", eligible & F.when(is_insert, ~held_before).otherwise(held_before)
+    )
+    if materialize:
+        replayed = cut_lineage(replayed)
 
+    by_key = Window.partitionBy(*key).orderBy("change_seq")
     applied = replayed.where("applied")
     # Applied changes alternate insert, delete, insert... per key, so the
     # lines a delete removes are those of the previous applied insert, or the
@@ -181,14 +193,10 @@ def apply_line_changes(
     inserted = final_state.where(F.col("sign") == 1).select(*key, "quantity")
     lines = untouched.unionByName(inserted)
 
-    rejected = enriched.where(F.col("static_reason").isNotNull()).select(
-        *line_change.columns, F.col("static_reason").alias("reason")
-    ).unionByName(
-        replayed.where(~F.col("applied")).select(
-            *line_change.columns,
-            F.when(is_insert, F.lit("line_exists")).otherwise(F.lit("no_line")).alias("reason"),
-        )
+    reason = F.coalesce(
+        F.col("static_reason"), F.when(is_insert, F.lit("line_exists")).otherwise(F.lit("no_line"))
     )
+    rejected = replayed.where(~F.col("applied")).select(*line_change.columns, reason.alias("reason"))
     return {"totals": totals, "lines": lines, "rejected": rejected}
 
 

@@ -77,7 +77,8 @@ def run_booking_intake(
     taken = store.select("arrival_seq").unionByName(quarantine.select("arrival_seq"))
     pending = raw.join(taken, "arrival_seq", "left_anti")
     base = F.greatest(next_id_base(reservation, "reservation_id"), next_id_base(store, "reservation_id"))
-    result = cut_lineage(bookings.intake_bookings(pending, reservation, table_assignment, dining_table, base))
+    # Ids are fixed once: the numbering checkpoints the accepted records.
+    result = bookings.intake_bookings(pending, reservation, table_assignment, dining_table, base)
     append_new(
         result.where("accepted").select(*[f.name for f in BOOKING_STORE.fields]), store, store_path, "arrival_seq"
     )
@@ -139,7 +140,7 @@ def run_line_changes(
     first; an interrupted run leaves drift that the drift audit finds.
     Returns the new order totals.
     """
-    applied = orders.apply_line_changes(line_change, order_line, meal_order, dish)
+    applied = orders.apply_line_changes(line_change, order_line, meal_order, dish, materialize=True)
     write_snapshot(applied["lines"], f"{out_dir}/order_line")
     write_snapshot(applied["totals"], f"{out_dir}/meal_order")
     write_snapshot(applied["rejected"], f"{out_dir}/rejected_changes")
@@ -151,76 +152,84 @@ def run_line_changes(
 
 
 def run_extracts(df: DataFrame, access_grant: DataFrame, resource: str, out_path: str) -> DataFrame:
-    """Write one extract folder per principal; return the extracts."""
-    extracts = cut_lineage(entitled_rows(df, access_grant, resource))
+    """Write one extract folder per principal; return the extracts as written."""
+    extracts = entitled_rows(df, access_grant, resource)
     extracts.write.mode("errorifexists").partitionBy("principal").parquet(out_path)
-    return extracts
+    # The explicit schema keeps principal text as text, whatever it looks like.
+    return df.sparkSession.read.schema(extracts.schema).parquet(out_path).select(*extracts.columns)
 
 
 # ---------------------------------------------------------------- quality gate
 
+GATE_OUTCOME = "outcome"
 
-def _rule_failures(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each table's distinct rows with the sorted names of the rules they break.
+
+def _judge(df: DataFrame, table: str, clean_parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of one table with the sorted names of the rules they break.
 
     Checks and widths are row rules. A key value held by several distinct
-    rows or with a NULL part fails ``pk``; references are checked against
-    the parent's rows that pass on their own, so the clean snapshots are
-    closed under their references.
+    rows or with a NULL part fails ``pk``. A reference fails ``fk_<column>``
+    when its value is missing from the parent's clean rows, so the clean
+    snapshots are closed under their references.
     """
-    out: dict[str, DataFrame] = {}
-    widths: dict[str, list[tuple[str, int]]] = {}
-    for table, column, width in TEXT_WIDTHS:
-        widths.setdefault(table, []).append((column, width))
-    order = [t for t in STORED_TABLES if not any(fk[0] == t for fk in FOREIGN_KEYS)] + [
-        t for t in STORED_TABLES if any(fk[0] == t for fk in FOREIGN_KEYS)
-    ]
-    for table in order:
-        df = tables[table].distinct()
-        key = list(PRIMARY_KEYS[table])
-        counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
-        df = df.join(counts, [df[k].eqNullSafe(counts[k]) for k in key], "left").select(df["*"], "_key_rows")
-        flags = [(c.rule, ~c.predicate()) for c in quality.CHECKS if c.table == table]
-        flags += [(f"width_{c}", F.length(c) > w) for c, w in widths.get(table, [])]
-        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        flags.append(("pk", null_key | (F.col("_key_rows") > 1)))
-        for child, column, parent, parent_column in FOREIGN_KEYS:
-            if child != table:
-                continue
-            clean_parent = out[parent].where(F.size("reasons") == 0).select(
-                F.col(parent_column).alias(f"_ref_{column}")
-            ).distinct().withColumn(f"_has_{column}", F.lit(True))
-            df = df.join(clean_parent, df[column] == clean_parent[f"_ref_{column}"], "left").drop(f"_ref_{column}")
-            flags.append((f"fk_{column}", F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
-        reasons = bookings.sorted_reasons(flags)
-        out[table] = df.select(*tables[table].columns, reasons.alias("reasons"))
-    return out
+    columns = df.columns
+    rows = df.distinct()
+    key = list(PRIMARY_KEYS[table])
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
+    rows = rows.join(counts, [rows[k].eqNullSafe(counts[k]) for k in key], "left").select(rows["*"], "_key_rows")
+    flags = [(c.rule, ~c.predicate()) for c in quality.CHECKS if c.table == table]
+    flags += [(f"width_{c}", F.length(c) > w) for t, c, w in TEXT_WIDTHS if t == table]
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    flags.append(("pk", null_key | (F.col("_key_rows") > 1)))
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        if child != table:
+            continue
+        known = (
+            clean_parents[parent]
+            .select(F.col(parent_column).alias(f"_ref_{column}"))
+            .distinct()
+            .withColumn(f"_has_{column}", F.lit(True))
+        )
+        rows = rows.join(known, rows[column] == known[f"_ref_{column}"], "left").drop(f"_ref_{column}")
+        flags.append((f"fk_{column}", F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
+    reasons = bookings.sorted_reasons(flags)
+    return rows.select(*columns, reasons.alias("reasons"))
 
 
 def run_quality_gate(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write clean snapshots and quarantines of the nine tables; return per-table counts.
-
-    Exact repeated rows collapse to one; rows breaking any rule go to
-    ``{out_dir}/quarantine/{table}`` with their reasons, the rest to
-    ``{out_dir}/clean/{table}``.
+    """Write a clean snapshot and a quarantine of each stored table; return per-table counts.
+
+    Each table is written once to ``{out_dir}/{table}``, partitioned by
+    ``outcome``: ``outcome=clean`` holds the rows that pass every rule
+    (exact repeats collapsed to one), ``outcome=quarantine`` the others with
+    their reasons. Parents are written first and children check their
+    references against the parents' clean partitions on disk, so no table
+    is computed twice.
     """
     spark = next(iter(tables.values())).sparkSession
-    judged = _rule_failures(tables)
-    summaries = []
-    for table in STORED_TABLES:
-        rows = cut_lineage(judged[table])
-        write_snapshot(rows.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/clean/{table}")
-        write_snapshot(rows.where(F.size("reasons") > 0), f"{out_dir}/quarantine/{table}")
-        clean = spark.read.parquet(f"{out_dir}/clean/{table}")
-        held = spark.read.parquet(f"{out_dir}/quarantine/{table}")
-        summaries.append(
-            tables[table]
-            .agg(F.count(F.lit(1)).alias("stored_rows"))
-            .select(
-                F.lit(table).alias("table_name"),
-                "stored_rows",
-                F.lit(clean.agg(F.count(F.lit(1))).scalar()).alias("clean_rows"),
-                F.lit(held.agg(F.count(F.lit(1))).scalar()).alias("quarantined_rows"),
-            )
+    parents_first = sorted(STORED_TABLES, key=lambda t: any(fk[0] == t for fk in FOREIGN_KEYS))
+    written: dict[str, DataFrame] = {}
+    clean: dict[str, DataFrame] = {}
+    for table in parents_first:
+        judged = _judge(tables[table], table, clean)
+        outcome = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+        path = f"{out_dir}/{table}"
+        judged.withColumn(GATE_OUTCOME, outcome).write.mode("errorifexists").partitionBy(GATE_OUTCOME).parquet(path)
+        schema = T.StructType(judged.schema.fields + [T.StructField(GATE_OUTCOME, T.StringType(), True)])
+        written[table] = spark.read.schema(schema).parquet(path)
+        clean[table] = written[table].where(F.col(GATE_OUTCOME) == "clean")
+    summaries = [
+        written[table]
+        .agg(
+            F.count_if(F.col(GATE_OUTCOME) == "clean").alias("clean_rows"),
+            F.count_if(F.col(GATE_OUTCOME) == "quarantine").alias("quarantined_rows"),
+        )
+        .select(
+            F.lit(table).alias("table_name"),
+            F.lit(tables[table].agg(F.count(F.lit(1))).scalar()).alias("stored_rows"),
+            "clean_rows",
+            "quarantined_rows",
         )
+        for table in STORED_TABLES
+    ]
     return reduce(DataFrame.unionByName, summaries)
