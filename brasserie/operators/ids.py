@@ -8,9 +8,10 @@ range-sorted across tasks, each row takes its position inside its partition,
 and a small table of per-partition counts (one row per partition, so its
 size is bounded by the partition count) turns positions into global ranks.
 
-The sorted batch is checkpointed first: the per-partition counts and the
-positions must come from the same physical layout, and a recomputation
-after a lost executor could otherwise lay rows out differently.
+The sorted batch is written once to the shared checkpoint folder first: the
+per-partition counts and the positions must come from the same physical
+layout, and a recomputation after a lost executor could otherwise lay rows
+out differently.
 """
 
 from __future__ import annotations

@@ -151,12 +151,32 @@ def run_line_changes(
 # ---------------------------------------------------------------- access
 
 
-def run_extracts(df: DataFrame, access_grant: DataFrame, resource: str, out_path: str) -> DataFrame:
-    """Write one extract folder per principal; return the extracts as written."""
+def run_extracts(
+    df: DataFrame, access_grant: DataFrame, resource: str, out_path: str, rows_per_file: int = 1_000_000
+) -> DataFrame:
+    """Write one extract folder per principal; return the extracts.
+
+    Each principal's rows are spread over as many write tasks as its size
+    needs (one per ``rows_per_file`` rows), so a principal with a
+    whole-resource grant does not land in a single task and small ones
+    produce one file each instead of one per task.
+    """
     extracts = entitled_rows(df, access_grant, resource)
-    extracts.write.mode("errorifexists").partitionBy("principal").parquet(out_path)
-    # The explicit schema keeps principal text as text, whatever it looks like.
-    return df.sparkSession.read.schema(extracts.schema).parquet(out_path).select(*extracts.columns)
+    sizes = extracts.groupBy("principal").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_files")
+    )
+    spread = extracts.join(sizes, "principal").withColumn(
+        "_bucket", F.pmod(F.xxhash64(*df.columns), F.col("_files"))
+    )
+    (
+        spread.repartition("principal", "_bucket")
+        .drop("_files", "_bucket")
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy("principal")
+        .parquet(out_path)
+    )
+    return extracts
 
 
 # ---------------------------------------------------------------- quality gate

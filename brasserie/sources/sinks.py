@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,9 +43,12 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def ensure_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Make sure an append-only store exists at ``path`` and return its current rows."""
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    """Return the rows of the append-only store at ``path``, creating it empty if missing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
+        return spark.read.schema(schema).parquet(path)
 
 
 def append_new(df: DataFrame, store: DataFrame, path: str, key: str) -> None:
@@ -57,11 +61,13 @@ def append_new(df: DataFrame, store: DataFrame, path: str, key: str) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder so later stages reuse it.
+    """Materialize ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive lost executors, which cached blocks do not.
+    Later stages then read fixed files: a lost executor cannot make them
+    recompute rows differently, and nothing is held in executor memory.
+    A single write (unlike an uncached ``checkpoint()``, which computes its
+    input twice) keeps the cost to one pass.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
-    return df.checkpoint(eager=True)
+    path = f"{scratch_root(df.sparkSession)}/brasserie-lineage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
