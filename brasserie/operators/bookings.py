@@ -17,6 +17,7 @@ from brasserie.functions.parsing import strip_blanks
 from brasserie.operators.ids import assign_ids, next_id_base
 from brasserie.operators.reports import released_seats
 from brasserie.schema import SCHEMAS, SECTORS
+from brasserie.sources.sinks import cut_lineage
 
 NAME_WIDTH = 20
 SECTOR_WIDTH = 20
@@ -109,6 +110,9 @@ def intake_bookings(
         "sector",
         sorted_reasons([(name, F.col(f"_{name}")) for name, _ in flags]).alias("reasons"),
     ).withColumn("accepted", F.size("reasons") == 0)
+    # Judged once: the numbering samples, sorts and counts the accepted rows,
+    # and the rejected ones are read again by the caller.
+    judged = cut_lineage(judged)
 
     base = id_base if id_base is not None else next_id_base(reservation, "reservation_id")
     accepted = assign_ids(judged.where("accepted"), reservation, "reservation_id", ["arrival_seq"], base)
