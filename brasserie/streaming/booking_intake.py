@@ -4,7 +4,9 @@ Raw records arrive as files; each micro-batch runs the batch intake on its
 records (:func:`brasserie.plans.jobs.run_booking_intake`). The intake skips
 records the store or quarantine already hold and numbers new bookings after
 the largest id handed out so far, so a replayed micro-batch adds nothing and
-ids stay gapless across batch boundaries. Nothing is dropped for lateness.
+ids stay gapless across batch boundaries. Ids follow arrival order across
+micro-batches as long as feed files land in arrival order: the file source
+takes new files by modification time. Nothing is dropped for lateness.
 The capacity threshold is read from the assignments as they stand.
 """
 

@@ -42,10 +42,19 @@ def _staged(scratch: str, source: str, key: str, parts: int = 3):
     return files, feed
 
 
+_landed = [0]
+
+
 def _move_in(path: str, feed: str) -> None:
+    """Land a file in the feed; files land in order, with increasing modification times."""
+    import os
     import shutil
+    import time
 
-    shutil.copy(path, feed)
+    target = shutil.copy(path, feed)
+    _landed[0] += 1
+    stamp = time.time() + _landed[0]
+    os.utime(target, (stamp, stamp))
 
 
 def _counter(rows, columns):
