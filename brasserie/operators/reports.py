@@ -543,3 +543,34 @@ SELECT e.employee_id, e.last_name, e.first_name, COUNT(*)::BIGINT AS services,
 FROM employee e JOIN order_service s ON e.employee_id = s.employee_id
 GROUP BY 1, 2, 3
 """
+
+
+def employee_monthly_tips(order_service: DataFrame, meal_order: DataFrame) -> DataFrame:
+    """Served orders and tips per employee and calendar month of the order, for payroll.
+
+    Service rows meet their order on ``order_id`` (repeated order rows are
+    copies and count once); rows of unknown orders or orders without a time
+    are left out. The aggregate is partial per task first, so a heavily
+    loaded waiter never sends all their rows through one shuffle partition.
+    """
+    months = (
+        meal_order.where(F.col("ordered_at").isNotNull())
+        .select("order_id", F.trunc(F.to_date("ordered_at"), "month").alias("month"))
+        .distinct()
+    )
+    return (
+        order_service.select("employee_id", "order_id", "tip")
+        .join(months, "order_id")
+        .groupBy("employee_id", "month")
+        .agg(F.count(F.lit(1)).alias("services"), F.sum("tip").cast(MONEY_TOTAL).alias("total_tips"))
+    )
+
+
+EMPLOYEE_MONTHLY_TIPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT order_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month
+  FROM meal_order WHERE ordered_at IS NOT NULL)
+SELECT s.employee_id, m.month, COUNT(*)::BIGINT AS services, CAST(SUM(s.tip) AS DECIMAL(38,2)) AS total_tips
+FROM order_service s JOIN m ON s.order_id = m.order_id
+GROUP BY 1, 2
+"""

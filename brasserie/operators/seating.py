@@ -153,6 +153,68 @@ def _holds(table_assignment: DataFrame, dining_table: DataFrame) -> DataFrame:
     return a.where(valid).select("reservation_id", "table_id", "started_at", "ended_at").join(seats, "table_id")
 
 
+def _table_sweep(holds: DataFrame, probes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-table holding counts, and the seat changes of tables turning busy or free.
+
+    Returns ``counted`` (table_id, at, delta, probe, holding: assignments
+    holding the table just after ``at``; probe rows carry ``delta`` 0) and
+    ``transitions`` (at, delta seats, probe 0) over all tables: +seats where
+    a table's count leaves zero, -seats where it returns to zero. A table
+    counts once however many assignments overlap it.
+    """
+    changes = (
+        holds.select("table_id", F.col("started_at").alias("at"), F.lit(1).alias("delta"))
+        .unionByName(
+            holds.where(F.col("ended_at").isNotNull()).select(
+                "table_id", F.col("ended_at").alias("at"), F.lit(-1).alias("delta")
+            )
+        )
+        .groupBy("table_id", "at")
+        .agg(F.sum("delta").cast("bigint").alias("delta"))
+        .withColumn("probe", F.lit(0))
+    )
+    if probes is not None:
+        changes = changes.unionByName(
+            probes.select("table_id", "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe"))
+        )
+    counted = running_sum(changes, ["table_id"], "at", "probe", "delta", "holding")
+    seats = holds.select("table_id", "seats").distinct()
+    before = F.col("holding") - F.col("delta")
+    transitions = (
+        counted.where(F.col("probe") == 0)
+        .join(seats, "table_id")
+        .select(
+            "at",
+            F.when((before == 0) & (F.col("holding") > 0), F.col("seats"))
+            .when((before > 0) & (F.col("holding") == 0), -F.col("seats"))
+            .otherwise(F.lit(0))
+            .alias("delta"),
+        )
+        .where(F.col("delta") != 0)
+        .groupBy("at")
+        .agg(F.sum("delta").alias("delta"))
+        .withColumn("probe", F.lit(0))
+    )
+    return counted, transitions
+
+
+def busy_seats_at(transitions: DataFrame, times: DataFrame) -> DataFrame:
+    """Seats of busy tables at each time of ``times`` (column ``at``)."""
+    probes = times.select("at").distinct().select(
+        "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe")
+    )
+    return (
+        running_sum(transitions.unionByName(probes), [], "at", "probe", "delta", "busy_seats")
+        .where(F.col("probe") == 1)
+        .select("at", "busy_seats")
+    )
+
+
+def total_seats(dining_table: DataFrame):
+    """Scalar: seats of all tables, NULL seats counting 0."""
+    return dining_table.agg(F.coalesce(F.sum(F.coalesce("seats", F.lit(0))), F.lit(0)).cast("bigint")).scalar()
+
+
 def admit_by_availability(
     reservation: DataFrame, table_assignment: DataFrame, dining_table: DataFrame
 ) -> DataFrame:
@@ -188,48 +250,11 @@ def admit_by_availability(
     )
 
     # Sweep 1: holding count per table at each change and at each own-hold probe.
-    changes = (
-        holds.select("table_id", F.col("started_at").alias("at"), F.lit(1).alias("delta"))
-        .unionByName(
-            holds.where(F.col("ended_at").isNotNull()).select(
-                "table_id", F.col("ended_at").alias("at"), F.lit(-1).alias("delta")
-            )
-        )
-        .groupBy("table_id", "at")
-        .agg(F.sum("delta").cast("bigint").alias("delta"))
-        .withColumn("probe", F.lit(0))
-    )
-    probes = own.select("table_id", F.col("t").alias("at")).distinct().select(
-        "table_id", "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe")
-    )
-    counted = running_sum(changes.unionByName(probes), ["table_id"], "at", "probe", "delta", "holding")
-    seats = holds.select("table_id", "seats").distinct()
-    before = F.col("holding") - F.col("delta")
-    transitions = (
-        counted.where(F.col("probe") == 0)
-        .join(seats, "table_id")
-        .select(
-            "at",
-            F.when((before == 0) & (F.col("holding") > 0), F.col("seats"))
-            .when((before > 0) & (F.col("holding") == 0), -F.col("seats"))
-            .otherwise(F.lit(0))
-            .alias("delta"),
-        )
-        .where(F.col("delta") != 0)
-        .groupBy("at")
-        .agg(F.sum("delta").alias("delta"))
-        .withColumn("probe", F.lit(0))
-    )
+    probes = own.select("table_id", F.col("t").alias("at")).distinct()
+    counted, transitions = _table_sweep(holds, probes)
 
     # Sweep 2: busy seats at every booking time.
-    times = booked.select(F.col("t").alias("at")).distinct().select(
-        "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe")
-    )
-    busy = (
-        running_sum(transitions.unionByName(times), [], "at", "probe", "delta", "busy_seats")
-        .where(F.col("probe") == 1)
-        .select(F.col("at").alias("reserved_at"), "busy_seats")
-    )
+    busy = busy_seats_at(transitions, booked.select(F.col("t").alias("at"))).withColumnRenamed("at", "reserved_at")
 
     # Tables held only by the booking itself are free for it.
     held_alone = counted.where(F.col("probe") == 1).select("table_id", F.col("at").alias("t"), "holding")
@@ -240,7 +265,7 @@ def admit_by_availability(
         .agg(F.sum("seats").alias("own_seats"))
     )
 
-    total = dining_table.agg(F.coalesce(F.sum(F.coalesce("seats", F.lit(0))), F.lit(0)).cast("bigint")).scalar()
+    total = total_seats(dining_table)
     free = (
         total - F.coalesce(F.col("busy_seats"), F.lit(0)) + F.coalesce(F.col("own_seats"), F.lit(0))
     ).cast("bigint")
@@ -282,6 +307,66 @@ LEFT JOIN busy_seats bs ON r.reservation_id = bs.reservation_id AND r.reserved_a
 """
 
 
+# Hours at which the occupancy report looks at the room: each service hour.
+SERVICE_HOUR_STARTS = (11, 12, 13, 14, 19, 20, 21, 22)
+
+
+def hourly_seat_occupancy(
+    table_assignment: DataFrame, dining_table: DataFrame, hours: tuple[int, ...] = SERVICE_HOUR_STARTS
+) -> DataFrame:
+    """Seats held and free at the start of each service hour of every day with an assignment.
+
+    Uses the stored assignment intervals as they are (an assignment without
+    a start holds nothing, one without an end holds its table on). A table
+    counts once however many assignments hold it. The probes are the days
+    on which some assignment starts, times the given hours, and go through
+    the same seat sweep as :func:`admit_by_availability`.
+    """
+    holds = _holds(table_assignment, dining_table)
+    _, transitions = _table_sweep(holds)
+    days = (
+        table_assignment.where(
+            F.col("table_id").isNotNull()
+            & F.col("started_at").isNotNull()
+            & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at")))
+        )
+        .select(F.to_date("started_at").alias("day"))
+        .distinct()
+    )
+    probes = days.select("day", F.explode(F.array(*[F.lit(h) for h in hours])).alias("hour")).withColumn(
+        "at", F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), F.lit(0), F.lit(0))
+    )
+    busy = busy_seats_at(transitions, probes)
+    total = total_seats(dining_table)
+    return probes.join(busy, "at").select(
+        "day",
+        F.col("hour").cast("int").alias("hour"),
+        F.col("busy_seats").cast("bigint").alias("held_seats"),
+        (total - F.col("busy_seats")).cast("bigint").alias("free_seats"),
+    )
+
+
+HOURLY_SEAT_OCCUPANCY_SQL = """
+WITH valid AS (
+  SELECT table_id, started_at, ended_at FROM table_assignment
+  WHERE table_id IS NOT NULL AND started_at IS NOT NULL AND (ended_at IS NULL OR ended_at > started_at)),
+probes AS (
+  SELECT d.day, h.hour, d.day + h.hour * INTERVAL 1 HOUR AS at
+  FROM (SELECT DISTINCT CAST(started_at AS DATE) AS day FROM valid) d,
+       (VALUES (11), (12), (13), (14), (19), (20), (21), (22)) h(hour)),
+busy AS (
+  SELECT DISTINCT p.at, v.table_id FROM probes p
+  JOIN valid v ON v.started_at <= p.at AND (v.ended_at IS NULL OR p.at < v.ended_at)),
+held AS (
+  SELECT b.at, SUM(COALESCE(t.seats, 0)) AS seats FROM busy b JOIN dining_table t ON b.table_id = t.table_id
+  GROUP BY b.at),
+total AS (SELECT COALESCE(SUM(COALESCE(seats, 0)), 0) AS seats FROM dining_table)
+SELECT p.day, CAST(p.hour AS INTEGER) AS hour, CAST(COALESCE(h.seats, 0) AS BIGINT) AS held_seats,
+       CAST((SELECT seats FROM total) - COALESCE(h.seats, 0) AS BIGINT) AS free_seats
+FROM probes p LEFT JOIN held h ON p.at = h.at
+"""
+
+
 # ---------------------------------------------------------------- overlaps
 
 

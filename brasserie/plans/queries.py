@@ -236,6 +236,11 @@ def employee_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.employee_tips(t.employee, t.order_service, 1)
 
 
+def employee_monthly_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reports.employee_monthly_tips(t.order_service, t.meal_order)
+
+
 def employee_tips_all(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.employee_tips_all(t.employee, t.order_service)
@@ -276,6 +281,11 @@ def admit_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return seating.admit_by_availability(t.reservation, t.table_assignment, t.dining_table)
 
 
+def hourly_seat_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return seating.hourly_seat_occupancy(t.table_assignment, t.dining_table)
+
+
 def double_booked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return seating.double_booked_tables(Tables(spark, data_dir).table_assignment)
 

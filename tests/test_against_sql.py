@@ -86,6 +86,8 @@ CASES = {
     "order_total_drift": (q.order_total_drift, orders.ORDER_TOTAL_DRIFT_SQL),
     "double_booked_tables": (q.double_booked_tables, seating.DOUBLE_BOOKED_TABLES_SQL),
     "stream_dish_popularity": (q.stream_dish_popularity, stream_dishes.STREAM_DISH_POPULARITY_SQL),
+    "hourly_seat_occupancy": (q.hourly_seat_occupancy, seating.HOURLY_SEAT_OCCUPANCY_SQL),
+    "employee_monthly_tips": (q.employee_monthly_tips, reports.EMPLOYEE_MONTHLY_TIPS_SQL),
 }
 
 
