@@ -68,11 +68,27 @@ FROM j WHERE stored_total IS DISTINCT FROM computed_total
 
 
 def order_totals_add(meal_order: DataFrame, new_lines: DataFrame, dish: DataFrame) -> DataFrame:
-    """Totals after inserting ``new_lines``: each adds quantity x current price."""
+    """Totals after inserting ``new_lines``: each adds quantity x current price.
+
+    A line of a dish missing from the menu adds nothing (its price cannot be
+    looked up); a NULL quantity or price makes its order's total NULL.
+    Returns one row per order.
+    """
     deltas = new_lines.join(_prices(dish), "dish_id").select(
         "order_id", money_product("price", "quantity").alias("delta")
     )
-    return _apply_deltas(meal_order, deltas)
+    return _apply_deltas(_orders(meal_order), deltas)
+
+
+ORDER_TOTALS_ADD_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_seq) * FROM line_change WHERE sign = 1),
+p AS (SELECT c.order_id, d.price * c.quantity AS delta FROM c JOIN dish d ON c.dish_id = d.dish_id),
+g AS (SELECT order_id, CASE WHEN COUNT(*) = COUNT(delta) THEN SUM(delta) END AS delta FROM p GROUP BY order_id),
+o AS (SELECT DISTINCT order_id, ordered_at, total FROM meal_order)
+SELECT o.order_id, o.ordered_at,
+       CAST(CASE WHEN g.order_id IS NOT NULL THEN o.total + g.delta ELSE o.total END AS DECIMAL(38,2)) AS total
+FROM o LEFT JOIN g ON o.order_id = g.order_id
+"""
 
 
 def order_totals_remove(
@@ -89,7 +105,21 @@ def order_totals_remove(
         "order_id", (-money_product("price", "quantity")).alias("delta")
     )
     remaining = order_line.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
-    return _apply_deltas(meal_order, deltas), remaining
+    return _apply_deltas(_orders(meal_order), deltas), remaining
+
+
+ORDER_TOTALS_REMOVE_SQL = """
+WITH k AS (SELECT DISTINCT order_id, dish_id FROM line_change WHERE sign = -1),
+p AS (
+  SELECT l.order_id, -(d.price * l.quantity) AS delta
+  FROM order_line l JOIN k ON l.order_id = k.order_id AND l.dish_id = k.dish_id
+  LEFT JOIN dish d ON l.dish_id = d.dish_id),
+g AS (SELECT order_id, CASE WHEN COUNT(*) = COUNT(delta) THEN SUM(delta) END AS delta FROM p GROUP BY order_id),
+o AS (SELECT DISTINCT order_id, ordered_at, total FROM meal_order)
+SELECT o.order_id, o.ordered_at,
+       CAST(CASE WHEN g.order_id IS NOT NULL THEN o.total + g.delta ELSE o.total END AS DECIMAL(38,2)) AS total
+FROM o LEFT JOIN g ON o.order_id = g.order_id
+"""
 
 
 def _apply_deltas(meal_order: DataFrame, deltas: DataFrame) -> DataFrame:

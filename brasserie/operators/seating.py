@@ -138,6 +138,17 @@ def admit_reservations(
     )
 
 
+ADMIT_RESERVATIONS_SQL = """
+WITH t AS (
+  SELECT CAST(SUM(d.seats) AS BIGINT) AS seats
+  FROM table_assignment a JOIN dining_table d ON a.table_id = d.table_id WHERE a.ended_at IS NOT NULL)
+SELECT r.*, (SELECT seats FROM t) AS released_seats,
+       NOT COALESCE(r.party_size > (SELECT seats FROM t), FALSE) AS admitted,
+       CASE WHEN r.party_size > (SELECT seats FROM t) THEN -20001 END AS error_code
+FROM reservation r
+"""
+
+
 FAR_FUTURE = "9999-12-31 23:59:59"
 
 

@@ -276,6 +276,11 @@ def sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- seating
 
 
+def admit_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return seating.admit_reservations(t.reservation, t.table_assignment, t.dining_table)
+
+
 def admit_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return seating.admit_by_availability(t.reservation, t.table_assignment, t.dining_table)
@@ -366,6 +371,24 @@ def order_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_total_drift(t.meal_order, t.order_line, t.dish)
 
 
+def _feed_changes(t: Tables, sign: int) -> DataFrame:
+    """The inserts (+1) or deletes (-1) of the line change feed, each change once."""
+    return t.line_change.dropDuplicates(["change_seq"]).where(F.col("sign") == sign)
+
+
+def order_totals_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    new_lines = _feed_changes(t, 1).select("order_id", "dish_id", "quantity")
+    return orders.order_totals_add(t.meal_order, new_lines, t.dish)
+
+
+def order_totals_remove(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    keys = _feed_changes(t, -1).select("order_id", "dish_id")
+    totals, _ = orders.order_totals_remove(t.meal_order, t.order_line, keys, t.dish)
+    return totals
+
+
 def order_line_changes_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return jobs.run_line_changes(

@@ -88,6 +88,9 @@ CASES = {
     "stream_dish_popularity": (q.stream_dish_popularity, stream_dishes.STREAM_DISH_POPULARITY_SQL),
     "hourly_seat_occupancy": (q.hourly_seat_occupancy, seating.HOURLY_SEAT_OCCUPANCY_SQL),
     "employee_monthly_tips": (q.employee_monthly_tips, reports.EMPLOYEE_MONTHLY_TIPS_SQL),
+    "order_totals_add": (q.order_totals_add, orders.ORDER_TOTALS_ADD_SQL),
+    "order_totals_remove": (q.order_totals_remove, orders.ORDER_TOTALS_REMOVE_SQL),
+    "admit_reservations": (q.admit_reservations, seating.ADMIT_RESERVATIONS_SQL),
 }
 
 
