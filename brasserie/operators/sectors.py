@@ -64,7 +64,7 @@ def dishes_matching_sector_count(
 ) -> DataFrame:
     """Dish names whose count of lines with a sector equals the number of sectors.
 
-    This is the rule as the original report writes it; it does not test that
+    This is the standing report's rule as written; it does not test that
     every sector is present (see :func:`dishes_in_all_sectors`).
     """
     chain = sector_order_lines(reservation, reservation_order, meal_order, order_line, dish)

@@ -4,8 +4,8 @@ Each function takes a session and a folder holding the tables as
 ``{name}.parquet`` and returns the result as a lazy DataFrame. Jobs that
 write (intake, snapshots, extracts, streams) do so under a fresh folder in
 the session's shared checkpoint folder and return what they wrote.
-Parameters of the original reports (an employee, a dish, a day, a category)
-use their usual defaults here; the operators take them as arguments.
+Report parameters (an employee, a dish, a day, a category) use their usual
+defaults here; the operators take them as arguments.
 """
 
 from __future__ import annotations
