@@ -574,3 +574,24 @@ SELECT s.employee_id, m.month, COUNT(*)::BIGINT AS services, CAST(SUM(s.tip) AS
 FROM order_service s JOIN m ON s.order_id = m.order_id
 GROUP BY 1, 2
 """
+
+
+def sector_monthly_bookings(reservation: DataFrame) -> DataFrame:
+    """Bookings and guests per exact sector value and calendar month, for seasonal staffing.
+
+    Bookings without a time are left out; a NULL sector is its own group.
+    guests sums the party sizes, NULLs skipped (NULL if all are NULL).
+    """
+    return (
+        reservation.where(F.col("reserved_at").isNotNull())
+        .groupBy("sector", F.trunc(F.to_date("reserved_at"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("party_size").cast("bigint").alias("guests"))
+    )
+
+
+SECTOR_MONTHLY_BOOKINGS_SQL = """
+SELECT sector, CAST(date_trunc('month', reserved_at) AS DATE) AS month, COUNT(*)::BIGINT AS bookings,
+       CAST(SUM(party_size) AS BIGINT) AS guests
+FROM reservation WHERE reserved_at IS NOT NULL
+GROUP BY 1, 2
+"""

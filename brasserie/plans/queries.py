@@ -186,6 +186,10 @@ def sector_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_popularity(Tables(spark, data_dir).reservation)
 
 
+def sector_monthly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sector_monthly_bookings(Tables(spark, data_dir).reservation)
+
+
 def average_party_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.average_party_size(Tables(spark, data_dir).reservation)
 

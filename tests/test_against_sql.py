@@ -9,6 +9,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 import pytest
@@ -91,6 +92,7 @@ CASES = {
     "order_totals_add": (q.order_totals_add, orders.ORDER_TOTALS_ADD_SQL),
     "order_totals_remove": (q.order_totals_remove, orders.ORDER_TOTALS_REMOVE_SQL),
     "admit_reservations": (q.admit_reservations, seating.ADMIT_RESERVATIONS_SQL),
+    "sector_monthly_bookings": (q.sector_monthly_bookings, reports.SECTOR_MONTHLY_BOOKINGS_SQL),
 }
 
 
@@ -110,19 +112,32 @@ def _rows(records):
     return collections.Counter(tuple(_norm(x) for x in r) for r in records)
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
+def _duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{small_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def data_dir(request, data_root):
+    """The smallest scale folder, and the small copy with NULLs and repeated keys when present."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} folder")
+    return path
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    return _duck(data_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_sql(spark, duck, small_dir, name):
+def test_query_matches_sql(spark, duck, data_dir, name):
     run, sql = CASES[name]
-    df = run(spark, small_dir)
+    df = run(spark, data_dir)
     got = _rows(df.collect())
     cur = duck.execute(sql)
     want = _rows(cur.fetchall())
