@@ -384,11 +384,15 @@ FROM probes p LEFT JOIN held h ON p.at = h.at
 def double_booked_tables(table_assignment: DataFrame) -> DataFrame:
     """Pairs of bookings holding the same table over intervals that share an instant.
 
-    Every overlapping pair is found from the interval that starts later: the
-    other one is still active at that start. Intervals are binned by day
-    (an open-ended one up to the table's last start), and each start meets
-    only the intervals active on its own table and day, so the work follows
-    the number of real overlaps, not the number of pairs per table.
+    Output-sensitive, without comparing candidate pairs. Per table, the
+    intervals are numbered 1, 2, ... by start (ties broken by booking and
+    end). An interval at position p overlaps exactly the later-numbered
+    intervals that start before it ends, which are positions p + 1 .. q,
+    where q counts the table's starts strictly before its end (all of them
+    when it never ends). Exploding that range and joining back on
+    (table, position) yields each overlapping pair of intervals once; both
+    counts are running sums over hour buckets, so a busy table never lands
+    whole in one window.
     """
     a = (
         table_assignment.where(F.col("table_id").isNotNull() & F.col("started_at").isNotNull())
@@ -396,31 +400,48 @@ def double_booked_tables(table_assignment: DataFrame) -> DataFrame:
         .distinct()
         .where(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at")))
     )
-    last_start = a.groupBy("table_id").agg(F.max("started_at").alias("last_start"))
-    reach = F.when(
-        F.col("ended_at").isNull() | (F.col("ended_at") > F.col("last_start")), F.col("last_start")
-    ).otherwise(F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    active = (
-        a.join(last_start, "table_id")
-        .select(
-            "table_id",
-            F.col("reservation_id").alias("other_id"),
-            F.col("started_at").alias("other_start"),
-            F.col("ended_at").alias("other_end"),
-            F.explode(F.sequence(F.to_date("started_at"), F.to_date(reach))).alias("day"),
-        )
+    ties = ["kind", "reservation_id", "ended_at"]
+    starts = a.select(
+        "table_id", F.col("started_at").alias("at"), F.lit(1).alias("kind"), "reservation_id", "ended_at",
+        F.lit(1).cast("bigint").alias("n"),
+    )
+    # An end probe sorts before starts at the same instant: touching is no overlap.
+    ends = a.where(F.col("ended_at").isNotNull()).select(
+        "table_id", F.col("ended_at").alias("at"), F.lit(0).alias("kind"), "reservation_id",
+        F.col("started_at").alias("ended_at"), F.lit(0).cast("bigint").alias("n"),
+    )
+    counted = running_sum(starts.unionByName(ends), ["table_id"], "at", ties, "n", "starts_so_far")
+    positions = counted.where(F.col("kind") == 1).select(
+        "table_id", "reservation_id", F.col("at").alias("started_at"), "ended_at",
+        F.col("starts_so_far").alias("pos"),
+    )
+    reach = counted.where(F.col("kind") == 0).select(
+        "table_id", "reservation_id", F.col("ended_at").alias("started_at"), F.col("at").alias("ended_at"),
+        F.col("starts_so_far").alias("last"),
     )
-    starts = a.select("table_id", "reservation_id", "started_at", F.to_date("started_at").alias("day"))
-    overlapping = starts.join(active, ["table_id", "day"]).where(
-        (F.col("reservation_id") != F.col("other_id"))
-        & (F.col("other_start") <= F.col("started_at"))
-        & (F.col("other_end").isNull() | (F.col("started_at") < F.col("other_end")))
+    per_table = positions.groupBy("table_id").agg(F.count(F.lit(1)).alias("table_starts"))
+    spans = (
+        positions.join(reach, ["table_id", "reservation_id", "started_at", "ended_at"], "left")
+        .join(per_table, "table_id")
+        .withColumn("last", F.coalesce("last", "table_starts"))
+        .where(F.col("last") > F.col("pos"))
     )
-    return overlapping.groupBy(
+    partners = spans.select(
         "table_id",
-        F.least("reservation_id", "other_id").alias("first_reservation_id"),
-        F.greatest("reservation_id", "other_id").alias("second_reservation_id"),
-    ).agg(F.min("started_at").alias("overlap_start"))
+        F.col("reservation_id").alias("earlier_id"),
+        F.explode(F.sequence(F.col("pos") + 1, F.col("last"))).alias("pos"),
+    )
+    later = positions.select("table_id", "pos", F.col("reservation_id").alias("later_id"), "started_at")
+    return (
+        partners.join(later, ["table_id", "pos"])
+        .where(F.col("earlier_id") != F.col("later_id"))
+        .groupBy(
+            "table_id",
+            F.least("earlier_id", "later_id").alias("first_reservation_id"),
+            F.greatest("earlier_id", "later_id").alias("second_reservation_id"),
+        )
+        .agg(F.min("started_at").alias("overlap_start"))
+    )
 
 
 DOUBLE_BOOKED_TABLES_SQL = """

@@ -23,16 +23,18 @@ def running_sum(
     df: DataFrame,
     keys: list[str],
     time_col: str,
-    tie_col: str,
+    tie_col: str | list[str],
     value_col: str,
     out_col: str,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over rows of the same ``keys`` ordered
     by (``time_col``, ``tie_col``), up to and including the current row.
 
-    Rows with equal time and tie are summed in an arbitrary but complete order;
-    callers make (time, tie) unique where that matters.
+    ``tie_col`` may be several columns. Rows with equal time and ties are
+    summed in an arbitrary but complete order; callers make the order unique
+    where that matters.
     """
+    ties = [tie_col] if isinstance(tie_col, str) else list(tie_col)
     bucketed = df.select("*", *_bucket_columns(time_col))
     bucket_keys = keys + ["_day", "_hour"]
     totals = bucketed.groupBy(*bucket_keys).agg(F.sum(value_col).alias("_bucket_total"))
@@ -42,7 +44,7 @@ def running_sum(
     )
     within = (
         Window.partitionBy(*bucket_keys)
-        .orderBy(time_col, tie_col)
+        .orderBy(time_col, *ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
