@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,15 +137,18 @@ def ingest_records(
             rejected.select("arrival_seq", *columns, "reasons")
         )
     else:
-        # Among valid arrivals with one key, the earliest wins.
-        first = Window.partitionBy(*key, "_valid").orderBy("arrival_seq")
-        ranked = judged.withColumn("_valid", F.size("reasons") == 0).withColumn("_rank", F.row_number().over(first))
-        out = ranked.withColumn(
+        # Among valid arrivals with one key, the earliest wins. A grouped
+        # minimum (partial per task) rather than a window, so a key repeated
+        # by a large share of the batch is not sorted in one task.
+        valid = judged.where(F.size("reasons") == 0)
+        earliest = valid.groupBy(*key).agg(F.min("arrival_seq").alias("_first"))
+        out = judged.join(earliest, key, "left").withColumn(
             "reasons",
-            F.when(F.col("_valid") & (F.col("_rank") > 1), F.array(F.lit("duplicate_key"))).otherwise(
-                F.col("reasons")
-            ),
-        ).drop("_valid", "_rank")
+            F.when(
+                (F.size("reasons") == 0) & (F.col("arrival_seq") != F.col("_first")),
+                F.array(F.lit("duplicate_key")),
+            ).otherwise(F.col("reasons")),
+        ).drop("_first")
     return out.withColumn("accepted", F.size("reasons") == 0).select(
         "arrival_seq", *columns, "accepted", "reasons"
     )

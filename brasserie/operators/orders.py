@@ -10,10 +10,12 @@ and audit the totals against the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasserie.functions import money_product, strict_sum
+from brasserie.operators.ids import rank_rows
+from brasserie.operators.timeline import latest_before
 from brasserie.sources.sinks import cut_lineage
 
 MONEY_TOTAL = "decimal(38,2)"
@@ -147,23 +149,26 @@ def apply_line_changes(
     """Apply a feed of order-line inserts (+1) and deletes (-1) in ``change_seq`` order.
 
     Changes to different (order, dish) keys never interact, so the feed is
-    replayed per key with window functions rather than row by row. An
-    insert applies when the key holds no line; a delete when it holds one.
-    After any insert the key holds a line and after any delete it holds
-    none, applied or not, so a change applies exactly when its kind differs
-    from the previous eligible change of its key (or, for the first one,
-    from whether the stored lines hold the key). Inserts must also name a
-    known order and dish and a quantity of at least 1 (NULL passes).
-
-    With ``materialize`` the replayed feed is checkpointed once, so the three
-    results below do not replay it three times.
+    replayed per key with set operations rather than row by row. An insert
+    applies when the key holds no line; a delete when it holds one. After
+    any insert the key holds a line and after any delete it holds none,
+    applied or not, so a change applies exactly when its kind differs from
+    the previous eligible change of its key (or, for the first one, from
+    whether the stored lines hold the key). Inserts must also name a known
+    order and dish and a quantity of at least 1 (NULL passes).
+
+    "Previous change of the key" is found with :func:`latest_before` over
+    dense feed positions, so a key carrying a large share of the feed is
+    still spread over many tasks; each key's final state is a partial
+    aggregate. With ``materialize`` the replayed feed is also written once,
+    so the three results below reuse it.
 
     Returns ``totals`` (one row per order: id, time, new total), ``lines``
     (the order lines after the feed) and ``rejected`` (changes not applied,
     with a reason).
     """
     key = ["order_id", "dish_id"]
-    changes = line_change.dropDuplicates(["change_seq"])
+    changes = rank_rows(line_change.dropDuplicates(["change_seq"]), ["change_seq"], "_pos")
     orders = _orders(meal_order)
     prices = _prices(dish)
 
@@ -185,25 +190,31 @@ def apply_line_changes(
         .when(is_insert & (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(~F.col("sign").isin(1, -1), F.lit("bad_sign"))
     )
-    before = Window.partitionBy(*key).orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
-    eligible = F.col("static_reason").isNull()
-    previous = F.last(F.when(eligible, F.col("sign")), ignorenulls=True).over(before)
-    held_before = F.when(previous.isNull(), F.col("stored")).otherwise(previous == 1)
-    replayed = enriched.withColumn("static_reason", static_reason).withColumn(
-        "applied", eligible & F.when(is_insert, ~held_before).otherwise(held_before)
+    marked = enriched.withColumn("static_reason", static_reason).withColumn(
+        "_eligible", F.when(F.col("static_reason").isNull(), F.struct("_pos", "sign"))
     )
+    replayed = latest_before(marked, key, "_pos", "_eligible", "_previous")
+    held_before = F.when(F.col("_previous").isNull(), F.col("stored")).otherwise(F.col("_previous.sign") == 1)
+    replayed = replayed.withColumn(
+        "applied",
+        F.col("static_reason").isNull() & F.when(is_insert, ~held_before).otherwise(held_before),
+    ).drop("_eligible", "_previous")
     if materialize:
         replayed = cut_lineage(replayed)
 
-    by_key = Window.partitionBy(*key).orderBy("change_seq")
-    applied = replayed.where("applied")
     # Applied changes alternate insert, delete, insert... per key, so the
     # lines a delete removes are those of the previous applied insert, or the
     # stored lines when nothing was applied before it.
-    prior_insert_qty = F.lag("quantity").over(by_key)
-    first_applied = F.lag("change_seq").over(by_key).isNull()
+    applied = latest_before(
+        replayed.where("applied").withColumn("_step", F.struct("_pos", "quantity")),
+        key,
+        "_pos",
+        "_step",
+        "_prior",
+    )
     applied = applied.withColumn(
-        "removed_quantity", F.when(first_applied, F.col("stored_quantity")).otherwise(prior_insert_qty)
+        "removed_quantity",
+        F.when(F.col("_prior").isNull(), F.col("stored_quantity")).otherwise(F.col("_prior.quantity")),
     ).withColumn(
         "delta",
         F.when(is_insert, money_product("price", "quantity")).otherwise(
@@ -213,11 +224,11 @@ def apply_line_changes(
 
     totals = _apply_deltas(orders, applied.select("order_id", "delta"))
 
-    last = Window.partitionBy(*key).orderBy(F.col("change_seq").desc())
     final_state = (
-        applied.withColumn("_rank", F.row_number().over(last))
-        .where(F.col("_rank") == 1)
-        .select(*key, "sign", "quantity")
+        replayed.where("applied")
+        .groupBy(*key)
+        .agg(F.max(F.struct("_pos", "sign", "quantity")).alias("_last"))
+        .select(*key, F.col("_last.sign").alias("sign"), F.col("_last.quantity").alias("quantity"))
     )
     untouched = order_line.join(final_state.select(*key), key, "left_anti")
     inserted = final_state.where(F.col("sign") == 1).select(*key, "quantity")

@@ -52,3 +52,34 @@ def running_sum(
         .withColumn(out_col, F.col("_carried") + F.sum(value_col).over(within))
         .drop("_day", "_hour", "_carried")
     )
+
+
+def latest_before(
+    df: DataFrame,
+    keys: list[str],
+    pos_col: str,
+    value_col: str,
+    out_col: str,
+    bucket_rows: int = 1 << 20,
+) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among earlier rows (smaller ``pos_col``) of the same keys.
+
+    With values that are structs led by the position, this is "the latest
+    earlier row" of each key. Positions must be dense (1, 2, ... over the
+    whole input, as :func:`brasserie.operators.ids.rank_rows` gives), so a
+    bucket of ``bucket_rows`` positions holds at most that many rows: a key
+    holding a large share of the rows is split over many buckets, and the
+    carried maximum of earlier buckets comes from a table of at most one row
+    per key and bucket. NULL values are ignored.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_rows)))
+    bucket_keys = keys + ["_bucket"]
+    totals = bucketed.groupBy(*bucket_keys).agg(F.max(value_col).alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(*bucket_keys, F.max("_bucket_max").over(earlier_buckets).alias("_carried"))
+    earlier_rows = Window.partitionBy(*bucket_keys).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        bucketed.join(prefix, bucket_keys)
+        .withColumn(out_col, F.greatest(F.col("_carried"), F.max(value_col).over(earlier_rows)))
+        .drop("_bucket", "_carried")
+    )
