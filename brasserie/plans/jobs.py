@@ -77,7 +77,7 @@ def run_booking_intake(
     taken = store.select("arrival_seq").unionByName(quarantine.select("arrival_seq"))
     pending = raw.join(taken, "arrival_seq", "left_anti")
     base = F.greatest(next_id_base(reservation, "reservation_id"), next_id_base(store, "reservation_id"))
-    # Ids are fixed once: the numbering checkpoints the accepted records.
+    # Ids are fixed once: the numbering writes the accepted records once before counting them.
     result = bookings.intake_bookings(pending, reservation, table_assignment, dining_table, base)
     append_new(
         result.where("accepted").select(*[f.name for f in BOOKING_STORE.fields]), store, store_path, "arrival_seq"
@@ -159,7 +159,9 @@ def run_extracts(
     Each principal's rows are spread over as many write tasks as its size
     needs (one per ``rows_per_file`` rows), so a principal with a
     whole-resource grant does not land in a single task and small ones
-    produce one file each instead of one per task.
+    produce one file each instead of one per task. The spread is a hash of
+    the row, so a retried task writes the same rows to the same place;
+    exact copies of one row share a task.
     """
     extracts = entitled_rows(df, access_grant, resource)
     sizes = extracts.groupBy("principal").agg(
