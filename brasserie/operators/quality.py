@@ -260,60 +260,59 @@ LENGTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Nightly audit: the 28 key and check rules and each rule's violating rows.
 
-    Checks of one table are counted in a single pass over it. A key rule
-    counts rows with a NULL key part plus every row of a repeated key; a
-    reference rule counts child rows whose non-NULL value has no parent.
+    Each table is profiled in one grouped pass over its key: the groups give
+    the key rule (rows with a NULL key part plus every row of a repeated
+    key), and per-group counts of failed predicates add up to each check's
+    violations. A reference rule counts child rows whose non-NULL value has
+    no parent. The one-row profile of each table is unpivoted into one row
+    per rule.
     """
-    rows = []
+    kinds: dict[str, tuple[str, str]] = {c.rule: ("check", c.definition) for c in CHECKS}
+    parts = []
     for table in STORED_TABLES:
-        checks = [c for c in CHECKS if c.table == table]
-        aggs = [F.count(F.lit(1)).alias("rows_checked")] + [
-            F.count_if(~c.predicate()).alias(c.rule) for c in checks
-        ]
-        counted = tables[table].agg(*aggs)
-        for c in checks:
-            rows.append(
-                counted.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit("check").alias("kind"),
-                    F.lit(c.rule).alias("rule"),
-                    F.lit(c.definition).alias("definition"),
-                    "rows_checked",
-                    F.col(c.rule).alias("violations"),
-                )
-            )
         key = PRIMARY_KEYS[table]
+        checks = [c for c in CHECKS if c.table == table]
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        groups = tables[table].groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-        rows.append(
-            groups.agg(
-                F.sum("n").alias("rows_checked"),
-                F.sum(F.when(has_null | (F.col("n") > 1), F.col("n")).otherwise(0)).alias("violations"),
-            ).select(
-                F.lit(table).alias("table_name"),
-                F.lit("primary_key").alias("kind"),
-                F.lit(f"pk_{table}").alias("rule"),
-                F.lit(f"primary key ({', '.join(key)})").alias("definition"),
-                F.coalesce(F.col("rows_checked"), F.lit(0)).cast("bigint").alias("rows_checked"),
-                F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-            )
+        groups = tables[table].groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count_if(~c.predicate()).alias(c.rule) for c in checks]
+        )
+        pk_rule = f"pk_{table}"
+        kinds[pk_rule] = ("primary_key", f"primary key ({', '.join(key)})")
+        profile = groups.agg(
+            F.sum("_rows").alias("rows_checked"),
+            F.sum(F.when(has_null | (F.col("_rows") > 1), F.col("_rows")).otherwise(0)).alias(pk_rule),
+            *[F.sum(c.rule).alias(c.rule) for c in checks],
         )
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        orphans = reference_violations(tables[child], tables[parent], column, parent_column)
-        child_rows = tables[child].agg(F.count(F.lit(1)).alias("rows_checked"))
-        rows.append(
-            child_rows.select(
-                F.lit(child).alias("table_name"),
-                F.lit("foreign_key").alias("kind"),
-                F.lit(f"fk_{child}_{column}").alias("rule"),
-                F.lit(f"{column} references {parent} ({parent_column})").alias("definition"),
-                "rows_checked",
-                F.lit(orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0))).scalar()).cast("bigint").alias(
-                    "violations"
-                ),
-            )
+        rules = [c.rule for c in checks] + [pk_rule]
+        for child, column, parent, parent_column in FOREIGN_KEYS:
+            if child != table:
+                continue
+            fk_rule = f"fk_{child}_{column}"
+            kinds[fk_rule] = ("foreign_key", f"{column} references {parent} ({parent_column})")
+            orphans = reference_violations(tables[child], tables[parent], column, parent_column)
+            profile = profile.withColumn(fk_rule, orphans.agg(F.sum("child_rows")).scalar())
+            rules.append(fk_rule)
+        counts = profile.select(
+            F.coalesce(F.col("rows_checked"), F.lit(0)).cast("bigint").alias("rows_checked"),
+            *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in rules],
         )
-    return reduce(DataFrame.unionByName, rows).orderBy("table_name", "kind", "rule")
+        parts.append(
+            counts.unpivot(["rows_checked"], rules, "rule", "violations").withColumn("table_name", F.lit(table))
+        )
+    kind_of = F.create_map(*[x for rule, (kind, _) in kinds.items() for x in (F.lit(rule), F.lit(kind))])
+    text_of = F.create_map(*[x for rule, (_, text) in kinds.items() for x in (F.lit(rule), F.lit(text))])
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .select(
+            "table_name",
+            kind_of[F.col("rule")].alias("kind"),
+            "rule",
+            text_of[F.col("rule")].alias("definition"),
+            "rows_checked",
+            "violations",
+        )
+        .orderBy("table_name", "kind", "rule")
+    )
 
 
 def _constraint_report_sql() -> str:
