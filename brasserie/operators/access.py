@@ -5,7 +5,8 @@ records); a grant with a NULL employee id covers every row. Instead of one
 view per employee, one job builds every principal's extract. It filters data
 for delivery and is not a security boundary.
 
-Row grants are an equi-join on ``employee_id``. A whole-resource grant pairs
+Row grants are an equi-join on ``employee_id``, broadcast when their
+counted size allows. A whole-resource grant pairs
 its principal with every row, which is inherent in the output; the principals
 holding one are counted first and, up to a checked bound, shipped to every
 task as one small array, beyond it joined by hash chunks so no task holds
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WHOLE_GRANT_BROADCAST_LIMIT = 100_000
+# Row grants up to this many (principal, employee) pairs are broadcast.
+ROW_GRANT_BROADCAST_LIMIT = 1_000_000
 
 
 def _grants(access_grant: DataFrame, resource: str) -> tuple[DataFrame, DataFrame]:
@@ -60,6 +63,11 @@ def entitled_rows(
     ``df`` stay repeated.
     """
     whole, row_grants = _grants(access_grant, resource)
+    # Broadcasting the counted grants keeps the rows where they are, so a
+    # heavily loaded employee is not a hot shuffle key; beyond the bound the
+    # join shuffles both sides and adaptive execution splits skewed keys.
+    if row_grants.count() <= ROW_GRANT_BROADCAST_LIMIT:
+        row_grants = F.broadcast(row_grants)
     by_row = df.join(row_grants, "employee_id")
     everything = _pair_with_all(df, whole, limit)
     columns = ["principal", *df.columns]
