@@ -2,10 +2,11 @@
 
     python -m brasserie list
     python -m brasserie dish_popularity /data/restaurant --show 20
-    python -m brasserie booking_intake_batch /data/restaurant --out /data/out/intake
+    python -m brasserie booking_intake_batch /data/restaurant --checkpoint-dir /shared/scratch
 
 The session is taken from ``spark-submit`` or built locally. Jobs that write
-need ``spark.checkpoint.dir`` pointing at a folder the whole cluster shares.
+need ``spark.checkpoint.dir`` pointing at a folder the whole cluster shares;
+``--checkpoint-dir`` supplies one when the session names none.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables as {name}.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument(
+        "--checkpoint-dir", help="shared scratch folder for writing jobs, used when the session names none"
+    )
     args = parser.parse_args(argv)
     if args.name == "list":
         print("\n".join(sorted(jobs)))
@@ -42,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"brasserie-{args.name}").getOrCreate()
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if args.checkpoint_dir and not named:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = jobs[args.name](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
