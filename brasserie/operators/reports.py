@@ -445,6 +445,11 @@ WHERE a.ended_at IS NOT NULL
 """
 
 
+def _wall_clock(moment: dt.datetime):
+    """A timestamp_ntz literal from text, so no session or machine time zone applies."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def table_turnover(table_assignment: DataFrame, day: dt.date = dt.date(2024, 12, 29)) -> DataFrame:
     """Assignments per table and stored start time on one day.
 
@@ -455,7 +460,7 @@ def table_turnover(table_assignment: DataFrame, day: dt.date = dt.date(2024, 12,
     end = start + dt.timedelta(days=1)
     t = F.col("started_at")
     return (
-        table_assignment.where((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz")))
+        table_assignment.where((t >= _wall_clock(start)) & (t < _wall_clock(end)))
         .groupBy("table_id", "started_at")
         .agg(F.count(F.lit(1)).alias("reservations"))
     )

@@ -357,7 +357,7 @@ def update_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "delete_reservations")
-    cutoff = F.lit(dt.datetime(2023, 3, 1)).cast("timestamp_ntz")
+    cutoff = F.lit("2023-03-01 00:00:00").cast("timestamp_ntz")
     return jobs.run_delete_reservations(
         t.reservation,
         F.col("reserved_at") < cutoff,
