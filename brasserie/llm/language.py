@@ -30,10 +30,11 @@ UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACE = r"[\x20\x09-\x0D]+"
 _BUCKETS = 1 << 15
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
+_WORDS_AT_ONCE = 1_000_000
 
 
-def labelled_passages(docs: DataFrame, per_language: int = 400, words: int = 120) -> DataFrame:
+def labelled_passages(docs: DataFrame, per_language: int = 300, words: int = 120) -> DataFrame:
     """A bounded training sample: (lang, passage), at most ``per_language`` passages for each language.
 
     Documents are drawn by the hash of their id; from each, ``words``
@@ -51,6 +52,14 @@ def labelled_passages(docs: DataFrame, per_language: int = 400, words: int = 120
     return texts.withColumn("w", split).select("lang", F.array_join(F.slice("w", start, words), " ").alias("passage"))
 
 
+class HashedGrams(dict):
+    """Bucket of each feature string, filled on demand."""
+
+    def __missing__(self, gram: str) -> int:
+        self[gram] = bucket = zlib.crc32(gram.encode("utf-8", "surrogatepass")) % _BUCKETS
+        return bucket
+
+
 @dataclass
 class LanguageField:
     """Trained weights: ``emission`` by hashed feature and language, ``transition`` between neighbouring words."""
@@ -60,18 +69,27 @@ class LanguageField:
     emission: np.ndarray
     transition: np.ndarray
 
-    def features(self, word: str) -> list[int]:
-        return word_features(word, self.lexicon)
+    def scores(self, words: list[str], buckets: HashedGrams) -> np.ndarray:
+        """Score of each word for each language, without its neighbours."""
+        flat, begin = features(words, self.lexicon, buckets)
+        return np.add.reduceat(self.emission[flat], begin, axis=0)
 
 
-def word_features(word: str, lexicon: dict[str, tuple[int, ...]]) -> list[int]:
-    """Hashed features of one lower-case word: prefixes, suffixes, inner bigrams and trigrams, lexicon entries."""
-    marked = f"<{word[:40]}>"
-    found = [marked[: n + 1] for n in (1, 2, 3)] + [marked[-n - 1 :] for n in (1, 2, 3)]
-    found += [marked[i : i + 3] for i in range(len(marked) - 2)]
-    found += ["2" + marked[i : i + 2] for i in range(1, len(marked) - 2)]
-    found += [f"lexicon {k}" for k in lexicon.get(word, ())]
-    return [zlib.crc32(x.encode("utf-8", "surrogatepass")) % _BUCKETS for x in found]
+def features(words: list[str], lexicon: dict[str, tuple[int, ...]], buckets: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of lower-case words: prefixes and suffixes, trigrams, lexicon entries.
+
+    Returns the buckets of all words, one word after the other, and where each word's begin.
+    """
+    flat: list[int] = []
+    begin = []
+    for word in words:
+        begin.append(len(flat))
+        marked = f"<{word}>"
+        found = [marked[:2], marked[:4], marked[-2:], marked[-4:], marked[-5:]]
+        found += [marked[i : i + 3] for i in range(len(marked) - 2)]
+        found += [f"lexicon {k}" for k in lexicon.get(word, ())]
+        flat += map(buckets.__getitem__, found)
+    return np.array(flat, np.int64), np.array(begin, np.int64)
 
 
 def _words(text: str) -> list[str]:
@@ -96,7 +114,7 @@ def _training_sequences(passages: list[tuple[str, str]], languages: list[str], l
     return list(islice(cycle(stream), whole)), length
 
 
-def train(passages: list[tuple[str, str]], rounds: int = 60, penalty: float = 1e-4) -> LanguageField:
+def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e-4) -> LanguageField:
     """Fit the field to (language, passage) pairs by gradient ascent on the labels' conditional likelihood."""
     languages = sorted({lang for lang, text in passages if _words(text)})
     counts: dict[str, Counter] = {lang: Counter() for lang in languages}
@@ -114,9 +132,8 @@ def train(passages: list[tuple[str, str]], rounds: int = 60, penalty: float = 1e
         return field
     stream, length = _training_sequences([p for p in passages if p[0] in counts], languages)
     index = {w: i for i, w in enumerate(dict.fromkeys(w for w, _ in stream))}
-    per_word = [field.features(w) for w in index]
-    sizes = np.array([len(x) for x in per_word])
-    flat, begin = np.concatenate(per_word), np.cumsum(sizes) - sizes
+    flat, begin = features(list(index), lexicon, HashedGrams())
+    sizes = np.diff(begin, append=len(flat))
     ids = np.array([index[w] for w, _ in stream]).reshape(-1, length)
     truth = np.array([k for _, k in stream]).reshape(-1, length)
     onehot = np.eye(n)[truth]
@@ -187,7 +204,7 @@ def label_words(field: LanguageField, text: str) -> list[tuple[str, str]]:
     words = _words(text)
     if not words or not field.languages:
         return []
-    score = np.array([field.emission[field.features(w)].sum(axis=0) for w in words], np.float32)
+    score = field.scores(words, HashedGrams()).astype(np.float32)
     best = word_posteriors(TimeMajor(np.array([len(words)])), score, field.transition).argmax(axis=1)
     return [(w, field.languages[k]) for w, k in zip(words, best, strict=True)]
 
@@ -204,40 +221,42 @@ def identify(spark: SparkSession, field: LanguageField, text: Column) -> Column:
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         known: dict[str, int] = {}
-        scores = np.zeros((1024, max(len(model.languages), 1)), np.float32)
-        for texts in batches:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            ids = []
-            for text in texts:
-                own = _words(text) if text else []
-                row = [known.get(w) for w in own]
-                if None in row:
-                    for i, w in enumerate(own):
-                        if row[i] is None:
-                            if (k := known.get(w)) is None:
-                                k = known[w] = len(known)
-                                if k == len(scores):
-                                    scores = np.concatenate([scores, np.zeros_like(scores)])
-                                if model.languages:
-                                    scores[k] = model.emission[model.features(w)].sum(axis=0)
-                            row[i] = k
-                ids.append(np.array(row, np.int32))
+        buckets = HashedGrams()
+        scores = np.zeros((0, max(len(model.languages), 1)), np.float32)
+
+        def judged(texts: list[str | None], ids: list[np.ndarray]) -> pd.DataFrame:
+            nonlocal scores
             lengths = np.array([len(x) for x in ids])
-            lettered = np.array([any(map(str.isalpha, t)) if n else False for t, n in zip(texts, lengths, strict=True)])
+            lettered = np.array([bool(n) and any(map(str.isalpha, t)) for t, n in zip(texts, lengths, strict=True)])
             if not lettered.any() or not model.languages:
-                yield pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
-                continue
+                return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+            if fresh := list(islice(known, len(scores), None)):
+                scores = np.concatenate([scores, model.scores(fresh, buckets).astype(np.float32)])
             layout = TimeMajor(lengths)
             posterior = word_posteriors(layout, scores[layout.pack(np.concatenate(ids))], model.transition)
             share = layout.sum_by_sequence(posterior) / np.maximum(lengths, 1)[:, None]
             names = np.array(model.languages, object)[share.argmax(axis=1)]
-            yield pd.DataFrame({"lang": np.where(lettered, names, UNKNOWN), "score": np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)})
+            sure = np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
+            return pd.DataFrame({"lang": np.where(lettered, names, UNKNOWN), "score": sure})
+
+        for batch in batches:
+            texts, ids, held = [], [], 0
+            for text in batch:
+                texts.append(text)
+                ids.append(np.array([known.setdefault(w, len(known)) for w in _words(text or "")], np.int32))
+                held += len(ids[-1])
+                if held > _WORDS_AT_ONCE:
+                    yield judged(texts, ids)
+                    texts, ids, held = [], [], 0
+                    if len(known) > _CACHED_WORDS:
+                        known, buckets, scores = {}, HashedGrams(), scores[:0]
+            if texts:
+                yield judged(texts, ids)
 
     return predict.asNondeterministic()(text)
 
 
-def fit(labelled: DataFrame, per_language: int = 400) -> LanguageField:
+def fit(labelled: DataFrame, per_language: int = 300) -> LanguageField:
     """Train on the bounded sample of ``labelled`` (doc_id, text, lang)."""
     rows = labelled_passages(labelled, per_language).collect()
     return train(sorted((r.lang, r.passage) for r in rows))

@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 
 _MARK = "▁"
 _WORD = re.compile(r" *[^ ]+| +")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 300_000
+_TEXTS_AT_ONCE = 1024
 _LONGEST_CACHED = 64
 
 
@@ -51,18 +53,21 @@ class PieceModel:
                 self.ids[piece] = (i, -math.log(len(self.ids) + 10))
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary has no byte pieces, so it cannot spell every text")
-        self.longest = max(map(len, self.ids))
+        # Every ending of a piece, so that a search backwards stops where no piece can begin.
+        self.tails = {piece[k:]: (-1, -math.inf) for piece in self.ids for k in range(1, len(piece))} | self.ids
         self.byte_score = -2 * math.log(len(self.pieces) + 10)
         self.letters = {i: p.replace(_MARK, " ") for p, (i, _) in self.ids.items()}
+        self.is_byte = np.zeros(len(self.pieces), bool)
+        self.is_byte[list(self.bytes.values())] = True
 
     def spelled(self, letter: str) -> list[int]:
         return [self.bytes[b] for b in letter.encode("utf-8", "surrogatepass")]
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Best pieces of each distinct word; words hold blanks, not marks."""
-        found: dict[str, list[int]] = {}
-        ids, longest = self.ids, self.longest
-        before, best, back = "", [0.0], [None]  # best score and last piece (start, id) of each prefix of `before`
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Best pieces of each distinct word, as packed 32-bit ids; words hold blanks, not marks."""
+        found: dict[str, bytes] = {}
+        tails, byte_score = self.tails, self.byte_score
+        before, best, back = "", [0.0], [(0, -1)]  # for each prefix of `before`: best score, and the last piece's start and id
         for word in sorted(set(words)):
             shared = 0
             for a, b in zip(before, word, strict=False):
@@ -71,36 +76,38 @@ class PieceModel:
                 shared += 1
             del best[shared + 1 :], back[shared + 1 :]
             marked = word.replace(_MARK, "\0").replace(" ", _MARK)
-            for end in range(shared + 1, len(word) + 1):
-                top, step = best[end - 1] + self.byte_score, (end - 1, -1)
-                for start in range(max(0, end - longest), end):
-                    piece = ids.get(marked[start:end])
-                    if piece and best[start] + piece[1] > top:
+            size = len(word)
+            for end in range(shared + 1, size + 1):
+                top, step = best[end - 1] + byte_score, (end - 1, -1)
+                for start in range(end - 1, -1, -1):
+                    piece = tails.get(marked[start:end])
+                    if piece is None:
+                        break
+                    if best[start] + piece[1] > top:
                         top, step = best[start] + piece[1], (start, piece[0])
                 best.append(top)
                 back.append(step)
-            before, end, pieces = word, len(word), []
+            before, end, pieces = word, size, []
             while end:
                 start, i = back[end]
-                pieces += [i] if i >= 0 else self.spelled(word[start])[::-1]
+                if i >= 0:
+                    pieces.append(i)
+                else:
+                    pieces += self.spelled(word[start])[::-1]
                 end = start
-            found[word] = pieces[::-1]
+            pieces.reverse()
+            found[word] = array("i", pieces).tobytes()
         return found
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank that encoding puts in front."""
-        letters, parts, raw = self.letters, [], bytearray()
-        for i in ids:
-            part = letters.get(i)
-            if part is None:
-                raw.append(int(self.pieces[i][3:5], 16))
-                continue
-            if raw:
-                parts.append(raw.decode("utf-8", "surrogatepass"))
-                raw = bytearray()
-            parts.append(part)
-        if raw:
-            parts.append(raw.decode("utf-8", "surrogatepass"))
+        raw = np.flatnonzero(np.diff(self.is_byte[ids], prepend=False, append=False))
+        parts, at = [], 0
+        for start, end in zip(raw[::2].tolist(), raw[1::2].tolist(), strict=True):
+            parts += map(self.letters.__getitem__, ids[at:start].tolist())
+            parts.append(bytes(int(self.pieces[i][3:5], 16) for i in ids[start:end].tolist()).decode("utf-8", "surrogatepass"))
+            at = end
+        parts += map(self.letters.__getitem__, ids[at:].tolist())
         return "".join(parts)[1:]
 
 
@@ -111,28 +118,32 @@ def _shared_model(spark: SparkSession, path: str | None):
 
 
 def encode(spark: SparkSession, text: Column, model_path: str | None = None) -> Column:
-    """Piece ids (array<int>) of a whole text; null for null, empty for an empty text."""
+    """struct(pieces array<int>, exact boolean) of a whole text: its piece ids, and whether they decode to it again.
+
+    A null text has null pieces, an empty one none.
+    """
     shared = _shared_model(spark, model_path)
 
-    @F.pandas_udf("array<int>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, exact boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model, known = PieceModel(shared.value), {}
-        for texts in batches:
-            encoded = []
-            # A few texts at a time: their words are sorted together, and few word lists are held at once.
-            for at in range(0, len(texts), 512):
-                split = [None if t is None else _WORD.findall(" " + t) if t else [] for t in texts.iloc[at : at + 512]]
+        for batch in batches:
+            # Some texts at a time: their words are sorted together, and few word lists are held at once.
+            for at in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = batch.iloc[at : at + _TEXTS_AT_ONCE].tolist()
+                split = [_WORD.findall(" " + t) if t else [] for t in texts]
+                fresh = model.encode_words({w for words in split for w in words if w not in known})
+                known.update(fresh)
+                ids = [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+                exact = [model.decode(x) == (t or "") for x, t in zip(ids, texts, strict=True)]
+                yield pd.DataFrame({"pieces": [None if t is None else x for x, t in zip(ids, texts, strict=True)], "exact": exact})
                 if len(known) > _CACHED_WORDS:
                     known = {}
-                fresh = model.encode_words({w for words in split if words for w in words if w not in known})
-                known.update((w, np.array(ids, np.int32)) for w, ids in fresh.items())
-                empty = np.array([], np.int32)
-                encoded += [None if words is None else np.concatenate([known[w] for w in words]) if words else empty for words in split]
-                for w in [w for w in fresh if len(w) > _LONGEST_CACHED]:
-                    del known[w]
-            yield pd.Series(encoded, dtype=object)
+                else:
+                    for w in [w for w in fresh if len(w) > _LONGEST_CACHED]:
+                        del known[w]
 
-    return pieces.asNondeterministic()(text)
+    return encoded.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> Column:
@@ -143,17 +154,15 @@ def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> C
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = PieceModel(shared.value)
         for rows in batches:
-            yield pd.Series([None if x is None else model.decode(x.tolist()) for x in rows], dtype=object)
+            yield pd.Series([None if x is None else model.decode(x) for x in rows], dtype=object)
 
     return texts.asNondeterministic()(ids)
 
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """(doc_id, pieces, n_pieces, exact): every document's piece ids, and whether they decode to its text again."""
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", "text", encode(spark, F.col("text"), model_path).alias("pieces"))
-    again = decode(spark, F.col("pieces"), model_path)
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), again.eqNullSafe(F.col("text")).alias("exact"))
+    encoded = docs.select("doc_id", encode(docs.sparkSession, F.col("text"), model_path).alias("e"))
+    return encoded.select("doc_id", "e.pieces", F.size("e.pieces").alias("n_pieces"), "e.exact")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
