@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from brasserie.llm import language, mixing, pieces, simhash
 from brasserie.sources.sinks import scratch_root
 
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose words are mostly in one known language; texts without a letter go."""
+    """Documents in a known language, passages in others included; texts without a letter or a leading language go."""
     field = language.fit(docs)
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(spark, field, F.col("text")).alias("found"))
     known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SHARE)
