@@ -108,7 +108,7 @@ def mix(
     copies = F.least(F.lit(float(most_copies)), F.col("level") * F.col("preference"))
     expected = fill(parts, ["source"], F.col("target")).select(F.col("source").alias("_source"), F.col("preference").alias("_preference"), copies.alias("expected"))
 
-    same = sized["source"].eqNullSafe(expected["_source"]) & (sized["preference"] == expected["_preference"])
+    same = (F.col("size") > 0) & sized["source"].eqNullSafe(expected["_source"]) & (sized["preference"] == expected["_preference"])
     whole = F.floor(F.col("expected") + 1e-9)
     chance = F.greatest(F.col("expected") - whole, F.lit(0.0))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) + 0.5) / float(1 << 53)
