@@ -32,7 +32,7 @@ def service_hours(ts: Column | str) -> Column:
 
 def hour_text(ts: Column | str) -> Column:
     """Two-digit hour of day, '00' to '23'; NULL for a NULL time."""
-    return F.date_format(_col(ts), "HH")
+    return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
 
 
 def course_rank(category: Column | str) -> Column:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_INT = r"^[+-]?[0-9]+$"
+_WHOLE_INT = r"\A[+-]?[0-9]+\z"
 # dd-MM-yyyy HH:mm, exactly: two-digit day, month, hour and minute, four-digit year.
-_BOOKING_TIME = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+_BOOKING_TIME = r"\A([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def blank_to_null(text: Column) -> Column:
@@ -23,7 +23,7 @@ def blank_to_null(text: Column) -> Column:
 
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
 
 
 def parse_whole_int(text: Column) -> Column:

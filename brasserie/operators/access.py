@@ -5,12 +5,10 @@ records); a grant with a NULL employee id covers every row. Instead of one
 view per employee, one job builds every principal's extract. It filters data
 for delivery and is not a security boundary.
 
-Row grants are an equi-join on ``employee_id``, broadcast when their
-counted size allows. A whole-resource grant pairs
-its principal with every row, which is inherent in the output; the principals
-holding one are counted first and, up to a checked bound, shipped to every
-task as one small array, beyond it joined by hash chunks so no task holds
-more than the bound of them.
+Row grants are an equi-join on ``employee_id``. A whole-resource grant pairs
+its principal with every row, which is inherent in the output; rows and
+principals meet on a salt, so the pairs are spread over many tasks for any
+number of principals.
 """
 
 from __future__ import annotations
@@ -18,60 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WHOLE_GRANT_BROADCAST_LIMIT = 100_000
-# Row grants up to this many (principal, employee) pairs are broadcast.
-ROW_GRANT_BROADCAST_LIMIT = 1_000_000
-
-
-def _grants(access_grant: DataFrame, resource: str) -> tuple[DataFrame, DataFrame]:
-    """(principals with a whole-resource grant, row grants not covered by one)."""
-    grants = access_grant.where(F.col("resource") == resource).select("principal", "employee_id")
-    whole = grants.where(F.col("employee_id").isNull()).select("principal").distinct()
-    rows = (
-        grants.where(F.col("employee_id").isNotNull())
-        .distinct()
-        .join(whole, "principal", "left_anti")
-    )
-    return whole, rows
-
-
-def _pair_with_all(rows: DataFrame, whole: DataFrame, limit: int) -> DataFrame:
-    """Every row once for each principal in ``whole``."""
-    if limit < 1:
-        raise ValueError("limit must be at least 1")
-    count = whole.count()
-    if count == 0:
-        return rows.withColumn("principal", F.lit(None).cast("string")).where(F.lit(False))
-    if count <= limit:
-        names = whole.agg(F.collect_list("principal")).scalar()
-        return rows.withColumn("principal", F.explode(names))
-    chunks = -(-count // limit)
-    chunked = whole.withColumn("_chunk", F.pmod(F.xxhash64("principal"), F.lit(chunks)))
-    return (
-        rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>")))
-        .join(chunked, "_chunk")
-        .drop("_chunk")
-    )
-
-
-def entitled_rows(
-    df: DataFrame, access_grant: DataFrame, resource: str, limit: int = WHOLE_GRANT_BROADCAST_LIMIT
-) -> DataFrame:
+_SALTS = 256
+
+
+def entitled_rows(df: DataFrame, access_grant: DataFrame, resource: str, carry: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` (keyed by ``employee_id``) each principal may read, with ``principal`` first.
 
     Repeated or overlapping grants do not repeat a row; repeated rows of
-    ``df`` stay repeated.
+    ``df`` stay repeated. ``carry`` names grant columns with one value for
+    each principal that are added to its rows.
     """
-    whole, row_grants = _grants(access_grant, resource)
-    # Broadcasting the counted grants keeps the rows where they are, so a
-    # heavily loaded employee is not a hot shuffle key; beyond the bound the
-    # join shuffles both sides and adaptive execution splits skewed keys.
-    if row_grants.count() <= ROW_GRANT_BROADCAST_LIMIT:
-        row_grants = F.broadcast(row_grants)
-    by_row = df.join(row_grants, "employee_id")
-    everything = _pair_with_all(df, whole, limit)
-    columns = ["principal", *df.columns]
-    return by_row.select(*columns).unionByName(everything.select(*columns))
+    carry = carry or []
+    grants = access_grant.where(F.col("resource") == resource).select("principal", "employee_id", *carry)
+    whole = grants.where(F.col("employee_id").isNull()).drop("employee_id").distinct()
+    by_row = grants.where(F.col("employee_id").isNotNull()).distinct().join(whole, "principal", "left_anti")
+    # Every row gets one of a fixed number of salts, every whole-resource principal all of them.
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(_SALTS)))
+    everyone = whole.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_SALTS - 1).cast("bigint"))))
+    columns = ["principal", *df.columns, *carry]
+    return df.join(by_row, "employee_id").select(*columns).unionByName(salted.join(everyone, "_salt").select(*columns))
 
 
 def staff_tip_extracts(access_grant: DataFrame, order_service: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def parse_booking_records(raw: DataFrame) -> DataFrame:
     must be written exactly as dd-MM-yyyy HH:mm. Names and sectors are kept
     as sent. A supplied booking id is dropped: ids are always assigned.
     """
-    size_text = blank_to_null(strip_blanks(F.col("party_size")))
+    size_text = blank_to_null(F.col("party_size"))
     time_text = blank_to_null(F.col("reserved_at"))
     party = parse_whole_int(size_text)
     when = parse_booking_time(time_text)
@@ -81,15 +81,18 @@ def intake_bookings(
     table_assignment: DataFrame,
     dining_table: DataFrame,
     id_base: Column | None = None,
+    threshold: Column | None = None,
 ) -> DataFrame:
     """Parse, validate, admit and number raw booking records.
 
     One row per record. Accepted records get consecutive ids after
     ``id_base`` (by default the maximum stored booking id) in ``arrival_seq``
-    order; rejected records get a NULL id and their sorted reasons.
+    order; rejected records get a NULL id and their sorted reasons. Parties
+    above ``threshold`` (by default the seats of finished assignments) are
+    rejected.
     """
     parsed = parse_booking_records(raw)
-    threshold = released_seats(table_assignment, dining_table).scalar()
+    threshold = threshold if threshold is not None else released_seats(table_assignment, dining_table).scalar()
     p = F.col("party_size")
     flags = [
         ("bad_party_size", F.col("bad_party_size")),
@@ -235,7 +238,7 @@ BOOKING_INTAKE_SQL = r"""
 WITH p AS (
   SELECT arrival_seq,
          NULLIF(guest_name, '') AS guest_name,
-         NULLIF(regexp_replace(party_size, '^\s+|\s+$', '', 'g'), '') AS size_text,
+         regexp_replace(NULLIF(party_size, ''), '^\s+|\s+$', '', 'g') AS size_text,
          NULLIF(reserved_at, '') AS time_text,
          NULLIF(sector, '') AS sector
   FROM booking_intake),

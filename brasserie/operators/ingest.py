@@ -29,9 +29,9 @@ from brasserie.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TEXT_WIDTHS
 # Tables whose single-column id is assigned on insert as max + 1.
 ASSIGNED_IDS = ("reservation", "dining_table", "meal_order", "dish", "employee")
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_MONEY = r"^[+-]?[0-9]+([.][0-9]{1,2})?$"
-_DAY = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_MONEY = r"\A[+-]?[0-9]+([.][0-9]{1,2})?\z"
+_DAY = r"\A([0-9]{2})-([0-9]{2})-([0-9]{4})\z"
 
 
 def parse_value(text: Column, dtype: T.DataType) -> Column:

@@ -126,8 +126,11 @@ WHERE d.category = 'boisson'
 
 
 def _order_dish_lines(meal_order: DataFrame, order_line: DataFrame, dish: DataFrame) -> DataFrame:
-    """Order lines joined to their order and dish; every joined row counts."""
-    return order_line.join(meal_order, "order_id").join(dish, "dish_id")
+    """Order lines joined to their dish and order; every joined row counts.
+
+    The dishes come first: they are few, and only their lines go on to meet the orders.
+    """
+    return order_line.join(dish, "dish_id").join(meal_order, "order_id")
 
 
 def dish_orders_by_hour(

@@ -2,13 +2,13 @@
 
 Operators in :mod:`brasserie.operators` only compute. The jobs here persist
 their results the way a data team runs them: new snapshots go to new paths,
-accepted records are appended to a store, rejected ones to a quarantine
-folder with their reasons. Appends are keyed, so running a job again on the
-same input writes nothing twice.
+intake jobs commit accepted and rejected records together to a store, and
+running one again on the same input adds nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +18,14 @@ from pyspark.sql import types as T
 from brasserie.operators import bookings, orders, quality, seating
 from brasserie.operators.access import entitled_rows
 from brasserie.operators.ids import next_id_base
-from brasserie.schema import FOREIGN_KEYS, PRIMARY_KEYS, RESERVATION, STORED_TABLES, TABLE_ASSIGNMENT, TEXT_WIDTHS
-from brasserie.sources.sinks import append_new, cut_lineage, ensure_store, write_snapshot
-
-BOOKING_STORE = T.StructType(RESERVATION.fields + [T.StructField("arrival_seq", T.LongType(), True)])
+from brasserie.schema import FOREIGN_KEYS, MEAL_ORDER, PRIMARY_KEYS, RESERVATION, STORED_TABLES, TABLE_ASSIGNMENT, TEXT_WIDTHS
+from brasserie.sources.sinks import commit_batch, cut_lineage, read_committed, write_snapshot
+from brasserie.sources.tables import table_path
+
+_OUTCOME = [
+    T.StructField("accepted", T.BooleanType(), True),
+    T.StructField("reasons", T.ArrayType(T.StringType(), True), True),
+]
 BOOKING_RESULT = T.StructType(
     [
         T.StructField("arrival_seq", T.LongType(), True),
@@ -30,8 +34,7 @@ BOOKING_RESULT = T.StructType(
         T.StructField("party_size", T.IntegerType(), True),
         T.StructField("reserved_at", T.TimestampNTZType(), True),
         T.StructField("sector", T.StringType(), True),
-        T.StructField("accepted", T.BooleanType(), True),
-        T.StructField("reasons", T.ArrayType(T.StringType(), True), True),
+        *_OUTCOME,
     ]
 )
 
@@ -39,21 +42,9 @@ BOOKING_RESULT = T.StructType(
 # ---------------------------------------------------------------- bookings
 
 
-def booking_results(spark: SparkSession, store_path: str, quarantine_path: str) -> DataFrame:
-    """Every record taken so far: accepted ones from the store, rejected ones from the quarantine."""
-    store = ensure_store(spark, store_path, BOOKING_STORE)
-    quarantine = ensure_store(spark, quarantine_path, BOOKING_RESULT)
-    accepted = store.select(
-        "arrival_seq",
-        "reservation_id",
-        "guest_name",
-        "party_size",
-        "reserved_at",
-        "sector",
-        F.lit(True).alias("accepted"),
-        F.array().cast("array<string>").alias("reasons"),
-    )
-    return accepted.unionByName(quarantine)
+def booking_results(spark: SparkSession, store_path: str) -> DataFrame:
+    """Every record taken so far, accepted or rejected with its reasons."""
+    return read_committed(spark, store_path, BOOKING_RESULT).drop("committed_at")
 
 
 def run_booking_intake(
@@ -62,46 +53,44 @@ def run_booking_intake(
     table_assignment: DataFrame,
     dining_table: DataFrame,
     store_path: str,
-    quarantine_path: str,
 ) -> DataFrame:
-    """Take raw booking records into the booking store.
+    """Take raw booking records into the intake store at ``store_path``.
 
-    Records already taken (by ``arrival_seq``) are skipped, new ids continue
-    after both the stored bookings and the store, accepted bookings are
-    appended to ``store_path`` and rejected records to ``quarantine_path``.
-    Returns the outcome of every record of ``raw``.
+    Records already taken (by ``arrival_seq``) are skipped, and new ids
+    continue after both the stored bookings and the store. Accepted and
+    rejected records are committed together. Returns the outcome of every
+    record of ``raw``.
     """
     spark = raw.sparkSession
-    store = ensure_store(spark, store_path, BOOKING_STORE)
-    quarantine = ensure_store(spark, quarantine_path, BOOKING_RESULT)
-    taken = store.select("arrival_seq").unionByName(quarantine.select("arrival_seq"))
-    pending = raw.join(taken, "arrival_seq", "left_anti")
-    base = F.greatest(next_id_base(reservation, "reservation_id"), next_id_base(store, "reservation_id"))
-    # Ids are fixed once: the numbering writes the accepted records once before counting them.
+    taken = booking_results(spark, store_path)
+    pending = raw.join(taken.select("arrival_seq"), "arrival_seq", "left_anti")
+    base = F.greatest(next_id_base(reservation, "reservation_id"), next_id_base(taken, "reservation_id"))
     result = bookings.intake_bookings(pending, reservation, table_assignment, dining_table, base)
-    append_new(
-        result.where("accepted").select(*[f.name for f in BOOKING_STORE.fields]), store, store_path, "arrival_seq"
-    )
-    append_new(result.where(~F.col("accepted")).select(*bookings.RESULT_COLUMNS), quarantine, quarantine_path, "arrival_seq")
-    return booking_results(spark, store_path, quarantine_path).join(
-        raw.select("arrival_seq"), "arrival_seq", "left_semi"
-    )
+    commit_batch(result, store_path, uuid.uuid4().hex)
+    return booking_results(spark, store_path).join(raw.select("arrival_seq"), "arrival_seq", "left_semi")
 
 
 def run_assignment_intake(
-    new_assignments: DataFrame,
-    reservation: DataFrame,
-    dining_table: DataFrame,
-    store_path: str,
-    quarantine_path: str,
+    new_assignments: DataFrame, reservation: DataFrame, dining_table: DataFrame, store_path: str
 ) -> DataFrame:
-    """Validate new assignments, append accepted ones with their new starts, quarantine the rest."""
-    result = cut_lineage(seating.assignment_intake(new_assignments, reservation, dining_table))
-    result.where("accepted").select(*[f.name for f in TABLE_ASSIGNMENT.fields]).write.mode("append").parquet(
-        store_path
-    )
-    result.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
-    return result
+    """Validate new assignments and commit them to the store, accepted with their new starts or rejected with reasons.
+
+    Assignments that the store already holds, told by booking, table and end,
+    are skipped, so a rerun adds nothing. Returns the outcome of every row of
+    ``new_assignments``.
+    """
+    spark = new_assignments.sparkSession
+    schema = T.StructType([*TABLE_ASSIGNMENT.fields, *_OUTCOME])
+    same = ["reservation_id", "table_id", "ended_at"]
+
+    def matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        others = others.select(*(F.col(c).alias(f"_{c}") for c in same))
+        return rows.join(others, [rows[c].eqNullSafe(others[f"_{c}"]) for c in same], how)
+
+    taken = read_committed(spark, store_path, schema).drop("committed_at")
+    result = seating.assignment_intake(matching(new_assignments, taken, "left_anti"), reservation, dining_table)
+    commit_batch(result, store_path, uuid.uuid4().hex)
+    return matching(read_committed(spark, store_path, schema).drop("committed_at"), new_assignments, "left_semi")
 
 
 def run_update_reservations(
@@ -141,11 +130,13 @@ def run_line_changes(
     Returns the new order totals.
     """
     applied = orders.apply_line_changes(line_change, order_line, meal_order, dish, materialize=True)
-    write_snapshot(applied["lines"], f"{out_dir}/order_line")
-    write_snapshot(applied["totals"], f"{out_dir}/meal_order")
+    write_snapshot(applied["lines"], table_path(out_dir, "order_line"))
+    declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MEAL_ORDER.fields]
+    write_snapshot(applied["totals"].select(*declared), table_path(out_dir, "meal_order"))
     write_snapshot(applied["rejected"], f"{out_dir}/rejected_changes")
     spark = line_change.sparkSession
-    return spark.read.parquet(f"{out_dir}/meal_order")
+    written = spark.read.parquet(table_path(out_dir, "meal_order"))
+    return written.withColumn("total", F.col("total").cast("decimal(38,2)"))
 
 
 # ---------------------------------------------------------------- access
@@ -163,11 +154,13 @@ def run_extracts(
     the row, so a retried task writes the same rows to the same place;
     exact copies of one row share a task.
     """
-    extracts = entitled_rows(df, access_grant, resource)
-    sizes = extracts.groupBy("principal").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_files")
+    # Rows by principal follow from the grants and the rows by employee; no extract is built to count it.
+    per_employee = df.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = entitled_rows(per_employee, access_grant, resource).groupBy("principal").agg(
+        F.ceil(F.sum("_rows") / rows_per_file).cast("long").alias("_files")
     )
-    spread = extracts.join(sizes, "principal").withColumn(
+    grants = access_grant.join(sizes, "principal")
+    spread = entitled_rows(df, grants, resource, carry=["_files"]).withColumn(
         "_bucket", F.pmod(F.xxhash64(*df.columns), F.col("_files"))
     )
     (
@@ -178,7 +171,8 @@ def run_extracts(
         .partitionBy("principal")
         .parquet(out_path)
     )
-    return extracts
+    schema = T.StructType([*df.schema.fields, T.StructField("principal", T.StringType())])
+    return df.sparkSession.read.schema(schema).parquet(out_path).select("principal", *df.columns)
 
 
 # ---------------------------------------------------------------- quality gate

@@ -301,9 +301,8 @@ def double_booked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    run = new_run_dir(spark, "assignment_intake")
     return jobs.run_assignment_intake(
-        t.table_assignment, t.reservation, t.dining_table, f"{run}/table_assignment", f"{run}/quarantine"
+        t.table_assignment, t.reservation, t.dining_table, new_run_dir(spark, "assignment_intake")
     )
 
 
@@ -320,9 +319,8 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_intake_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    run = new_run_dir(spark, "booking_intake")
     return jobs.run_booking_intake(
-        t.booking_intake, t.reservation, t.table_assignment, t.dining_table, f"{run}/bookings", f"{run}/quarantine"
+        t.booking_intake, t.reservation, t.table_assignment, t.dining_table, new_run_dir(spark, "booking_intake")
     )
 
 
@@ -349,7 +347,7 @@ def update_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
         Tables(spark, data_dir).reservation,
         F.col("sector") == "Terrasse",
         {"sector": F.lit("Terasse")},
-        f"{run}/reservation",
+        table_path(run, "reservation"),
         f"{run}/rejected",
     )
 
@@ -362,7 +360,7 @@ def delete_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
         t.reservation,
         F.col("reserved_at") < cutoff,
         [t.table_assignment, t.reservation_order],
-        f"{run}/reservation",
+        table_path(run, "reservation"),
         f"{run}/blocked",
     )
 

@@ -9,12 +9,16 @@ folder would vanish with its executor.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_COMMIT = "batch string, attempt string, committed_at long"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -42,22 +46,38 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def ensure_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Return the rows of the append-only store at ``path``, creating it empty if missing."""
+def commit_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Add the rows of one batch to the table at ``path``, all or none of them, and once.
+
+    Every attempt writes to a folder of its own and is then listed in
+    ``{path}/commits``. An attempt that broke off is never listed, so readers
+    do not see its part files, and running the batch again starts afresh.
+    """
+    spark = df.sparkSession
+    if not _commits(spark, path).where(F.col("batch") == batch).isEmpty():
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/rows/attempt={attempt}")
+    # Batches are listed in the order in which they were committed.
+    listed = spark.createDataFrame([(batch, attempt, time.time_ns())], _COMMIT)
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of all committed batches, with ``committed_at`` to tell later batches from earlier ones."""
+    typed = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(typed).parquet(f"{path}/rows")
     except AnalysisException:
-        spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
-        return spark.read.schema(schema).parquet(path)
-
+        rows = spark.createDataFrame([], typed)
+    return rows.join(_commits(spark, path).select("attempt", "committed_at"), "attempt").drop("attempt")
 
-def append_new(df: DataFrame, store: DataFrame, path: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the store does not hold yet.
 
-    The store's file list is fixed when the plan is built, so a rerun of the
-    same input appends nothing twice.
-    """
-    df.join(store.select(key), key, "left_anti").write.mode("append").parquet(path)
+def _commits(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(_COMMIT).parquet(f"{path}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], _COMMIT)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ folder of part files). Scans use the declared schema from
 :mod:`brasserie.schema` rather than inferring one, and they fail fast when
 the stored files miss a declared column or store it with another type: a
 silent NULL column or a late cast error on an executor would be worse.
-Checking the schema reads only the Parquet footers on the driver.
+The check reads the footer of every part file, each in a task of its own.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,7 +50,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     """
     declared = schema if schema is not None else SCHEMAS[name]
     path = table_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, path)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, declared, path)
+    if len(parts := stored.inputFiles()) > 1:
+        with ThreadPoolExecutor(16) as pool:
+            for part, found in zip(parts, pool.map(lambda p: spark.read.parquet(p).schema, parts), strict=True):
+                check_schema(found, declared, part)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -1,21 +1,25 @@
 """Booking intake as a stream.
 
-Raw records arrive as files; each micro-batch runs the batch intake on its
-records (:func:`brasserie.plans.jobs.run_booking_intake`). The intake skips
-records the store or quarantine already hold and numbers new bookings after
-the largest id handed out so far, so a replayed micro-batch adds nothing and
-ids stay gapless across batch boundaries. Ids follow arrival order across
-micro-batches as long as feed files land in arrival order: the file source
-takes new files by modification time. Nothing is dropped for lateness.
-The capacity threshold is read from the assignments as they stand.
+Raw records arrive as files; each micro-batch judges and numbers its records
+like the batch intake and commits all outcomes at once. A record counts once
+by its arrival number, which the stream's state remembers. Ids continue after
+the last committed batch, so one that broke off leaves no gap when it is
+replayed. Ids follow arrival order across micro-batches as long as feed files
+land in arrival order: the file source takes new files by modification time.
+Nothing is dropped for lateness. The capacity threshold and the highest
+stored booking id are read once, when the stream starts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brasserie.plans.jobs import booking_results, run_booking_intake
+from brasserie.operators.bookings import intake_bookings
+from brasserie.operators.reports import released_seats
+from brasserie.plans.jobs import booking_results
 from brasserie.schema import BOOKING_INTAKE
+from brasserie.sources.sinks import commit_batch
 from brasserie.streaming.feeds import read_feed, run_to_end
 
 
@@ -30,11 +34,14 @@ def run_booking_intake_stream(
 ) -> DataFrame:
     """Take every record available now into ``{out_dir}/bookings``; return all outcomes so far."""
     store = f"{out_dir}/bookings"
-    quarantine = f"{out_dir}/quarantine"
-    raw = read_feed(spark, feed_path, BOOKING_INTAKE, max_files_per_trigger)
+    raw = read_feed(spark, feed_path, BOOKING_INTAKE, max_files_per_trigger).dropDuplicates(["arrival_seq"])
+    highest = reservation.agg(F.max("reservation_id")).first()[0] or 0
+    seats = F.lit(released_seats(table_assignment, dining_table).first()[0]).cast("bigint")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        run_booking_intake(batch, reservation, table_assignment, dining_table, store, quarantine)
+        last = booking_results(spark, store).agg(F.max("reservation_id")).first()[0] or 0
+        base = F.lit(max(highest, last)).cast("bigint")
+        commit_batch(intake_bookings(batch, reservation, table_assignment, dining_table, base, seats), store, str(batch_id))
 
     run_to_end(raw.writeStream.foreachBatch(take), f"{out_dir}/checkpoint")
-    return booking_results(spark, store, quarantine)
+    return booking_results(spark, store)

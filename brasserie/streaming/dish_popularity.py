@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brasserie.operators.reports import dish_popularity
 from brasserie.schema import LINE_CHANGE
-from brasserie.sources.sinks import ensure_store
-from brasserie.streaming.feeds import latest_per_key, publish_batch, read_feed, run_to_end
+from brasserie.sources.sinks import commit_batch, read_committed
+from brasserie.streaming.feeds import latest_per_key, read_feed, run_to_end
 
 
 def dish_quantity_changes(changes: DataFrame, dish: DataFrame) -> DataFrame:
@@ -52,11 +51,10 @@ def run_dish_popularity_stream(
     deltas = dish_quantity_changes(changes, dish)
     table = f"{out_dir}/dish_changes"
     writer = deltas.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: publish_batch(df, batch_id, table)
+        lambda df, batch_id: commit_batch(df, table, str(batch_id))
     )
     run_to_end(writer, f"{out_dir}/checkpoint")
-    schema = T.StructType(deltas.schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    changed = latest_per_key(ensure_store(spark, table, schema), ["dish_name"])
+    changed = latest_per_key(read_committed(spark, table, deltas.schema), ["dish_name"])
     return combine(dish_popularity(order_line, dish), changed)
 
 

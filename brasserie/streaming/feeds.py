@@ -4,9 +4,9 @@ A feed is Parquet landing in a folder (or a single file). The file source
 tracks which files it has taken in its checkpoint, so a restarted query
 resumes without reading a file twice.
 
-Results are published per micro-batch into a table partitioned by batch id.
-``foreachBatch`` may run a batch again after a failure; a batch whose
-partition is already written is skipped, so a replay publishes nothing twice.
+Each micro-batch commits its results under its batch id
+(:func:`brasserie.sources.sinks.commit_batch`): a batch that broke off half-way
+is written again in full when it is replayed, a complete one is skipped.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brasserie.sources.sinks import ensure_store
-
 
 def feed_glob(path: str) -> str:
     """A glob that matches ``path`` itself, so a single file can be streamed like a folder."""
@@ -34,22 +32,10 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType, max_files_pe
     return reader.parquet(feed_glob(path))
 
 
-def publish_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Append one micro-batch's rows under ``batch_id``, once."""
-    spark = df.sparkSession
-    schema = T.StructType(df.schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    store = ensure_store(spark, path, schema)
-    if store.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-
-
 def latest_per_key(published: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recently published row of every key."""
-    values = [c for c in published.columns if c not in keys and c != "batch_id"]
-    latest = published.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-    )
+    """The most recently committed row of every key."""
+    values = [c for c in published.columns if c not in keys and c != "committed_at"]
+    latest = published.groupBy(*keys).agg(F.max_by(F.struct(*values), "committed_at").alias("_latest"))
     return latest.select(*keys, "_latest.*")
 
 

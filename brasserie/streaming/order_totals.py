@@ -2,10 +2,11 @@
 
 Every change counts once by ``change_seq``, however late it arrives, so no
 watermark drops anything. Changes of unknown orders or dishes are ignored
-(inner stream-static joins). Per order the stream keeps a signed sum of
+(inner joins). Per order the stream keeps a signed sum of
 quantity x current price and counts of changes and of non-NULL products, so
 a single NULL can poison the total exactly as in the batch rule. State holds
-one row per seen ``change_seq`` and one per order; for large feeds run the
+one row per seen ``change_seq`` and one per order; stored totals are looked up
+when a batch is published, for the orders it touched; for large feeds run the
 session with the RocksDB state store provider.
 """
 
@@ -17,33 +18,30 @@ from pyspark.sql import types as T
 
 from brasserie.functions import money_product
 from brasserie.schema import LINE_CHANGE
-from brasserie.sources.sinks import ensure_store
-from brasserie.streaming.feeds import latest_per_key, publish_batch, read_feed, run_to_end
+from brasserie.sources.sinks import commit_batch, read_committed
+from brasserie.streaming.feeds import latest_per_key, read_feed, run_to_end
 
 MONEY_TOTAL = "decimal(38,2)"
 
 
-def order_total_deltas(changes: DataFrame, meal_order: DataFrame, dish: DataFrame) -> DataFrame:
-    """Streaming aggregate per order: stored total, signed change sum and NULL bookkeeping."""
-    orders = meal_order.dropDuplicates(["order_id"]).select("order_id", F.col("total").alias("stored_total"))
+def order_changes(changes: DataFrame, dish: DataFrame) -> DataFrame:
+    """Streaming aggregate per order: signed change sum and NULL bookkeeping."""
     prices = dish.select("dish_id", "price").dropDuplicates(["dish_id"])
-    counted = changes.dropDuplicates(["change_seq"]).join(orders, "order_id").join(prices, "dish_id")
+    counted = changes.dropDuplicates(["change_seq"]).join(prices, "dish_id")
     product = money_product(F.col("price"), F.col("sign") * F.col("quantity"))
-    return counted.groupBy("order_id", "stored_total").agg(
+    return counted.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(product).alias("priced_changes"),
         F.sum(product).alias("change_sum"),
     )
 
 
-def current_totals(published: DataFrame) -> DataFrame:
-    """Order totals from the latest published aggregate of each order."""
-    latest = latest_per_key(published, ["order_id"])
+def current_totals(changed: DataFrame, meal_order: DataFrame) -> DataFrame:
+    """Totals of the changed orders: what is stored now plus all changes so far. Unknown orders are left out."""
+    stored = meal_order.select("order_id", "total").join(changed.select("order_id"), "order_id", "left_semi").dropDuplicates(["order_id"])
     complete = F.col("changes") == F.col("priced_changes")
-    return latest.select(
-        "order_id",
-        F.when(complete, F.col("stored_total") + F.col("change_sum")).cast(MONEY_TOTAL).alias("total"),
-    )
+    total = F.when(complete, F.col("total") + F.col("change_sum")).cast(MONEY_TOTAL)
+    return changed.join(stored, "order_id").select("order_id", total.alias("total"))
 
 
 def run_order_totals_stream(
@@ -60,15 +58,14 @@ def run_order_totals_stream(
     checkpoint lives in ``{out_dir}/checkpoint``, so calling this again with
     the same ``out_dir`` resumes and counts no change twice.
     """
-    changes = read_feed(spark, feed_path, LINE_CHANGE, max_files_per_trigger)
-    deltas = order_total_deltas(changes, meal_order, dish)
+    changes = order_changes(read_feed(spark, feed_path, LINE_CHANGE, max_files_per_trigger), dish)
     table = f"{out_dir}/totals"
-    writer = deltas.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: publish_batch(df, batch_id, table)
+    writer = changes.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: commit_batch(current_totals(df, meal_order), table, str(batch_id))
     )
     run_to_end(writer, f"{out_dir}/checkpoint")
-    schema = T.StructType(deltas.schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    return current_totals(ensure_store(spark, table, schema))
+    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total", T.DecimalType(38, 2))])
+    return latest_per_key(read_committed(spark, table, schema), ["order_id"])
 
 
 ORDER_TOTALS_STREAM_SQL = """

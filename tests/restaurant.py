@@ -1,6 +1,5 @@
-"""A small restaurant built by hand: 20 tables, 3 employees, 26 dishes,
-16 bookings in December 2023, 30 assignments, 7 orders with 42 lines.
-Names and contact details are made up for the tests."""
+"""A small invented restaurant: 8 tables, 3 employees, 10 dishes, 6 bookings
+in 2024, 7 assignments, 4 orders with 17 lines."""
 
 from __future__ import annotations
 
@@ -11,93 +10,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brasserie.schema import SCHEMAS
 
-TWO_SEATS = {1, 2, 9, 10, 12, 13, 15, 16, 17, 18}
 
-DISHES = {
-    "entree": {3: 6, 6: 5, 9: 8, 12: 7, 15: 7, 18: 8},
-    "resistance": {2: 12, 5: 9, 8: 14, 11: 13, 14: 11, 17: 10, 20: 12},
-    "boisson": {21: 1, 22: 2, 23: 2, 24: 3, 25: 3, 26: 3},
-    "dessert": {1: 4, 4: 5, 7: 4, 10: 3, 13: 5, 16: 5, 19: 5},
-}
+def at(day: str, time: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(f"2024-{day} {time}")
 
-# id: (party, day, "HH:MM", sector, tables, end "HH:MM" or None)
-BOOKINGS = {
-    1: (4, 19, "12:45", "Etage", [3], "13:35"),
-    2: (7, 21, "12:30", "Etage", [3, 4], "14:05"),
-    3: (2, 2, "20:10", "Etage", [1], "20:50"),
-    4: (6, 29, "12:10", "Interieur", [2, 5], "13:40"),
-    5: (7, 25, "11:35", "Etage", [3, 4], "14:15"),
-    6: (7, 3, "11:10", "Interieur", [], None),
-    7: (5, 1, "11:55", "Etage", [], None),
-    8: (8, 27, "12:50", "Interieur", [], None),
-    9: (4, 16, "20:40", "Terasse", [], None),
-    10: (2, 9, "11:00", "Etage", [], None),
-    11: (3, 4, "11:10", "Etage", [], None),
-    12: (2, 18, "13:50", "Interieur", [], None),
-    13: (1, 13, "12:05", "Interieur", [], None),
-    14: (6, 1, "11:20", "Terasse", [7, 8], "12:50"),
-    15: (4, 1, "22:40", "Terasse", [], None),
-    16: (40, 31, "21:00", "Etage", list(range(1, 21)), None),
-}
 
-# order id: (booking, employee, tip, [(dish, quantity)], total)
-ORDERS = {
-    1: (1, 1, 5, [(3, 3), (6, 1), (5, 2), (8, 2)], 69),
-    2: (2, 2, 5, [(18, 7), (17, 4), (14, 3), (16, 7)], 164),
-    3: (3, 2, 10, [(9, 1), (12, 1), (5, 2), (19, 1), (10, 1)], 41),
-    4: (4, 3, 2, [(3, 4), (15, 2), (14, 5), (5, 1)], 102),
-    5: (5, 3, 7, [(11, 3), (14, 4), (19, 6), (10, 1)], 116),
-    6: (14, 3, 20, [(2, 3), (5, 3), (1, 1), (4, 2), (7, 3)], 89),
-    7: (
-        16,
-        1,
-        32,
-        [(3, 7), (15, 8), (9, 15), (6, 2), (18, 6), (12, 2), (5, 6), (2, 4), (17, 20), (11, 3), (8, 7), (19, 24),
-         (16, 6), (13, 10), (21, 24), (26, 16)],
-        1001,
-    ),
-}
-
-
-def at(day: int, hhmm: str) -> dt.datetime:
-    h, m = hhmm.split(":")
-    return dt.datetime(2023, 12, day, int(h), int(m))
+def money(amount: str) -> Decimal:
+    return Decimal(amount).quantize(Decimal("0.01"))
 
 
 def restaurant_rows() -> dict[str, list[tuple]]:
-    rows: dict[str, list[tuple]] = {}
-    rows["dining_table"] = [(i, 2 if i in TWO_SEATS else 4) for i in range(1, 21)]
-    rows["employee"] = [
-        (1, "Martin", "Lea", "0601020304", Decimal("1500.00"), dt.datetime(2020, 1, 6), "1 rue A", "Lyon", "69001",
-         "lea@example.com"),
-        (2, "Bernard", "Hugo", "0605060708", Decimal("1700.00"), dt.datetime(2021, 3, 1), "2 rue B", "Lyon", "69002",
-         "hugo@example.com"),
-        (3, "Petit", "Chloe", "0609101112", Decimal("2000.00"), dt.datetime(2019, 9, 2), "3 rue C", "Lyon", "69003",
-         "chloe@example.com"),
-    ]
-    rows["dish"] = [
-        (dish_id, f"dish-{dish_id}", Decimal(price).quantize(Decimal("0.01")), category)
-        for category, prices in DISHES.items()
-        for dish_id, price in prices.items()
-    ]
-    rows["reservation"] = [
-        (rid, f"guest-{rid}", party, at(day, hhmm), sector) for rid, (party, day, hhmm, sector, _, _) in BOOKINGS.items()
-    ]
-    rows["table_assignment"] = [
-        (rid, table, at(day, hhmm), at(day, end) if end else None)
-        for rid, (_, day, hhmm, _, tables, end) in BOOKINGS.items()
-        for table in tables
-    ]
-    rows["meal_order"] = [
-        (oid, at(BOOKINGS[b][1], BOOKINGS[b][2]), Decimal(total).quantize(Decimal("0.01")))
-        for oid, (b, _, _, _, total) in ORDERS.items()
-    ]
-    rows["reservation_order"] = [(oid, b) for oid, (b, _, _, _, _) in ORDERS.items()]
-    rows["order_line"] = [(oid, d, q) for oid, (_, _, _, lines, _) in ORDERS.items() for d, q in lines]
-    rows["order_service"] = [
-        (e, oid, Decimal(tip).quantize(Decimal("0.01"))) for oid, (_, e, tip, _, _) in ORDERS.items()
-    ]
-    return rows
+    start = {1: at("05-04", "12:15"), 2: at("05-04", "12:15"), 3: at("05-11", "20:00"), 4: at("05-25", "19:30"),
+             5: at("06-02", "13:00"), 6: at("12-25", "11:30")}
+    return {
+        "dining_table": [(1, 2), (2, 2), (3, 2), (4, 4), (5, 4), (6, 4), (7, 4), (8, 4)],
+        "employee": [
+            (1, "Adler", "Mina", "0700000001", money("1600"), dt.datetime(2022, 2, 1), "4 quai Bleu", "Nantes", "44000",
+             "mina@example.com"),
+            (2, "Okoye", "Sam", "0700000002", money("1850"), dt.datetime(2021, 5, 3), "9 quai Bleu", "Nantes", "44000",
+             "sam@example.com"),
+            (3, "Silva", "Rui", "0700000003", money("2400"), dt.datetime(2018, 10, 1), "2 place Verte", "Nantes", "44100",
+             "rui@example.com"),
+        ],
+        "dish": [
+            (i, f"dish-{i}", money(price), category)
+            for i, price, category in [
+                (1, "5.50", "entree"), (2, "6.20", "entree"),
+                (3, "13", "resistance"), (4, "15.50", "resistance"), (5, "12.40", "resistance"),
+                (6, "2.10", "boisson"), (7, "1.80", "boisson"),
+                (8, "4.90", "dessert"), (9, "6", "dessert"), (10, "7.30", "dessert"),
+            ]
+        ],
+        "reservation": [
+            (i, f"guest-{i}", party, start[i], sector)
+            for i, party, sector in [
+                (1, 2, "Interieur"), (2, 5, "Terasse"), (3, 4, "Etage"), (4, 3, "Interieur"), (5, 8, "Interieur"), (6, 1, "Etage"),
+            ]
+        ],
+        "table_assignment": [
+            (1, 1, start[1], at("05-04", "13:20")),
+            (2, 4, start[2], at("05-04", "14:00")),
+            (2, 2, start[2], at("05-04", "14:00")),
+            (3, 4, start[3], at("05-11", "21:45")),
+            (4, 6, start[4], None),
+            (5, 7, start[5], at("06-02", "14:30")),
+            (5, 8, start[5], at("06-02", "14:30")),
+        ],
+        "meal_order": [(1, start[1], money("39.10")), (2, start[2], money("127.90")), (3, start[3], money("70")), (4, start[5], money("142.40"))],
+        "reservation_order": [(1, 1), (2, 2), (3, 3), (4, 5)],
+        "order_line": [
+            (1, 1, 2), (1, 3, 2), (1, 6, 1),
+            (2, 2, 3), (2, 3, 1), (2, 4, 5), (2, 7, 5), (2, 8, 2),
+            (3, 3, 4), (3, 6, 4), (3, 7, 2), (3, 9, 1),
+            (4, 1, 4), (4, 2, 1), (4, 3, 1), (4, 5, 7), (4, 7, 8),
+        ],
+        "order_service": [(1, 1, money("3")), (2, 2, money("0")), (2, 3, money("6.50")), (3, 4, money("12"))],
+    }
 
 
 def frames(spark: SparkSession, rows: dict[str, list[tuple]] | None = None) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from brasserie.functions import parse_booking_time, parse_whole_int
 from brasserie.functions.parsing import blank_to_null, strip_blanks
 from brasserie.operators import access, bookings, ids, quality, reports, seating, sectors
 from brasserie.schema import BOOKING_INTAKE
+from brasserie.plans import jobs
 from tests.restaurant import frame, frames
 
 D = Decimal
@@ -139,7 +140,7 @@ def test_order_linked_to_two_bookings(spark):
     t = frames(spark)
     extra = t["reservation_order"].unionByName(frame(spark, "reservation_order", [(1, 2)]))
     chain = sectors.sector_order_lines(t["reservation"], extra, t["meal_order"], t["order_line"], t["dish"])
-    assert chain.count() == 42 + 4
+    assert chain.count() == 17 + 3
 
 
 def test_defaults(spark):
@@ -166,7 +167,7 @@ def test_update_and_delete(spark):
     assert (status[1], status[6], status[2]) == ("blocked", "deleted", "kept")
 
 
-def test_principal_extracts(spark):
+def test_principal_extracts(spark, scratch):
     grants = frame(spark, "access_grant", [
         ("ann", "tips", 1), ("ann", "tips", 1), ("boss", "tips", None), ("boss", "tips", 2), ("eve", "staff_record", 3),
         ("ghost", "tips", 999),
@@ -176,17 +177,18 @@ def test_principal_extracts(spark):
     assert rows == [("ann", 1), ("ann", 1), ("boss", 1), ("boss", 1), ("boss", 2)]
     wider = grants.unionByName(frame(spark, "access_grant", [("audit", "tips", None), ("audit", "tips", 1)]))
     shipped = sorted((r.principal, r.employee_id) for r in access.entitled_rows(service, wider, "tips").collect())
-    chunked = sorted((r.principal, r.employee_id) for r in
-                     access.entitled_rows(service, wider, "tips", limit=1).collect())
-    assert chunked == shipped == sorted(rows + [("audit", 1), ("audit", 1), ("audit", 2)])
+    assert shipped == sorted(rows + [("audit", 1), ("audit", 1), ("audit", 2)])
+    written = jobs.run_extracts(service, wider, "tips", f"{scratch}/tips", rows_per_file=1)
+    assert sorted((r.principal, r.employee_id) for r in written.collect()) == shipped
+    assert spark.read.parquet(f"{scratch}/tips/principal=boss").count() == 3
 
 
 def test_parsing(spark):
     raw = ["05-01-2023 14:15", "5-01-2023 14:15", "31-02-2023 12:00", "2023-01-05T14:15", "", None,
-           "12/05/2024 12:15", "05-01-2023 24:00", "29-02-2024 11:00", "demain midi"]
+           "12/05/2024 12:15", "05-01-2023 24:00", "05-01-2023 12:00\n", "29-02-2024 11:00", "demain midi"]
     df = spark.createDataFrame([(x,) for x in raw], "s string")
     got = [r.t for r in df.select(parse_booking_time(blank_to_null(F.col("s"))).alias("t")).collect()]
-    assert got == [dt.datetime(2023, 1, 5, 14, 15), None, None, None, None, None, None, None,
+    assert got == [dt.datetime(2023, 1, 5, 14, 15), None, None, None, None, None, None, None, None,
                    dt.datetime(2024, 2, 29, 11, 0), None]
     sizes = [" 4", "4.5", "deux", "", "-3", "0", "+2", "99999999999", None, "   "]
     df = spark.createDataFrame([(x,) for x in sizes], "s string")
@@ -206,6 +208,7 @@ def test_parsing(spark):
         (("Ana", "0", "05-01-2023 12:00", "etage"), ("bad_sector", "party_not_positive")),
         (("Ana", "37", "05-01-2023 12:00", "Etage"), ("no_capacity",)),
         (("", "", "", ""), ()),
+        (("Ana", "  ", "05-01-2023 12:00", "Etage"), ("bad_party_size",)),
     ],
 )
 def test_intake_reasons(spark, record, reasons):
@@ -214,7 +217,7 @@ def test_intake_reasons(spark, record, reasons):
     row = bookings.intake_bookings(raw, t["reservation"], t["table_assignment"], t["dining_table"]).collect()[0]
     assert tuple(row.reasons) == reasons
     assert row.accepted == (not reasons)
-    assert row.reservation_id == (17 if not reasons else None)
+    assert row.reservation_id == (7 if not reasons else None)
 
 
 def test_intake_numbering_skips_rejected(spark):
@@ -226,4 +229,4 @@ def test_intake_numbering_skips_rejected(spark):
     )
     got = {r.arrival_seq: r.reservation_id for r in
            bookings.intake_bookings(raw, t["reservation"], t["table_assignment"], t["dining_table"]).collect()}
-    assert got == {10: 17, 11: None, 12: 18, 13: 19}
+    assert got == {10: 7, 11: None, 12: 8, 13: 9}

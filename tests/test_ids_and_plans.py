@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from brasserie.operators import ids
 from brasserie.plans import queries as q
+from brasserie.plans import jobs
+from brasserie.sources import Tables
 from brasserie.sources.tables import SchemaMismatch, load_table
 from tests.restaurant import frame
 
@@ -38,6 +40,22 @@ def test_typed_scan_fails_fast(spark, scratch, small_dir):
         load_table(spark, scratch, "dish")
 
 
+def test_every_part_is_checked(spark, scratch):
+    path = f"{scratch}/dining_table.parquet"
+    for rows, kind in (([(1, 2)], "table_id long, seats int"), ([(3,)], "table_id long")):
+        spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column seats"):
+        load_table(spark, scratch, "dining_table")
+
+
+def test_change_feed_starts_from_its_own_snapshot(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    jobs.run_line_changes(t.line_change, t.order_line, t.meal_order, t.dish, f"{scratch}/first")
+    new = Tables(spark, f"{scratch}/first")
+    again = jobs.run_line_changes(t.line_change.limit(0), new.order_line, new.meal_order, t.dish, f"{scratch}/second")
+    assert again.count() == new.meal_order.dropDuplicates(["order_id"]).count() > 0
+
+
 PURE = [
     "dish_popularity", "dish_revenue_all", "sector_revenue", "dishes_in_all_sectors", "admit_by_availability",
     "double_booked_tables", "order_total_drift", "primary_key_violations", "foreign_key_violations",

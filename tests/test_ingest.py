@@ -22,11 +22,11 @@ def test_dish_records_get_ids_and_reasons(spark):
         (5, None, "Sorbet", "3.5", "dessert"),
     ])
     out = {r.arrival_seq: (r.dish_id, r.price, tuple(r.reasons)) for r in ingest_records(raw, "dish", t["dish"]).collect()}
-    assert out[1] == (27, Decimal("6.50"), ())
+    assert out[1] == (11, Decimal("6.50"), ())
     assert out[2] == (None, None, ("bad_price",))
     assert out[3] == (None, Decimal("4.00"), ("ch04",))
     assert out[4] == (None, Decimal("0.00"), ("ch11", "width_dish_name"))
-    assert out[5] == (28, Decimal("3.50"), ())
+    assert out[5] == (12, Decimal("3.50"), ())
 
 
 def test_order_lines_keep_keys_unique(spark):
@@ -59,11 +59,11 @@ def test_service_default_and_assignment_start(spark):
     service = parse_records(_raw(spark, ["employee_id", "order_id"], [(1, "2", "1")]), "order_service").collect()[0]
     assert service.tip == Decimal("0.00")
     raw = _raw(spark, ["reservation_id", "table_id", "started_at", "ended_at"], [
-        (1, "6", "9", "01-01-2020 10:00", "03-12-2023 13:00"),
-        (2, "6", "10", None, "03-12-2023"),
+        (1, "6", "5", "01-01-2020 10:00", "25-12-2024 13:00"),
+        (2, "6", "8", None, "25-12-2024"),
     ])
     out = {r.arrival_seq: (r.started_at, tuple(r.reasons)) for r in ingest_records(
         raw, "table_assignment", t["table_assignment"], {"reservation": t["reservation"], "dining_table": t["dining_table"]}
     ).collect()}
-    assert str(out[1][0]) == "2023-12-03 11:10:00" and out[1][1] == ()
+    assert str(out[1][0]) == "2024-12-25 11:30:00" and out[1][1] == ()
     assert out[2][1] == ("ch07",)

@@ -15,7 +15,7 @@ from brasserie.schema import BOOKING_INTAKE
 from tests.restaurant import frame, frames
 
 _lines = st.lists(
-    st.tuples(st.integers(1, 7), st.integers(1, 26), st.integers(1, 9)), min_size=1, max_size=12, unique_by=lambda x: x[:2]
+    st.tuples(st.integers(1, 4), st.integers(1, 10), st.integers(1, 9)), min_size=1, max_size=12, unique_by=lambda x: x[:2]
 )
 
 
@@ -41,7 +41,7 @@ _records = st.lists(
     st.tuples(
         st.sampled_from(["Ana", "", None, "B" * 21]),
         st.sampled_from(["2", " 4", "0", "deux", "", "40"]),
-        st.sampled_from(["05-01-2023 12:00", "05-01-2023 16:00", "31-02-2023 12:00", "", None]),
+        st.sampled_from(["05-01-2023 12:00", "05-01-2023 6:00", "31-02-2023 12:00", "", None]),
         st.sampled_from(["Etage", "Terrasse", "", None]),
     ),
     min_size=1,
@@ -59,7 +59,7 @@ def test_intake_accounts_for_every_record(spark, records):
     out = bookings.intake_bookings(raw, t["reservation"], t["table_assignment"], t["dining_table"]).collect()
     assert sorted(r.arrival_seq for r in out) == list(range(1, len(records) + 1))
     accepted = sorted(r.reservation_id for r in out if r.accepted)
-    assert accepted == list(range(17, 17 + len(accepted)))
+    assert accepted == list(range(7, 7 + len(accepted)))
     assert all((r.reservation_id is None) == (not r.accepted) for r in out)
     assert all(list(r.reasons) == sorted(r.reasons) and bool(r.reasons) != r.accepted for r in out)
 

@@ -4,17 +4,21 @@ against the batch form of the same rules."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import decimal
 
 import pyarrow.parquet as pq
 
 from brasserie.operators import bookings
 from brasserie.plans import jobs
+from brasserie.schema import LINE_CHANGE
 from brasserie.sources import Tables
+from brasserie.sources.sinks import commit_batch, read_committed
 from brasserie.streaming.booking_intake import run_booking_intake_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
 from brasserie.streaming.order_totals import run_order_totals_stream
 from brasserie.operators.reports import dish_popularity
+from tests.restaurant import frame
 
 
 def _land(source: str, key: str, folder: str, parts: int) -> list[str]:
@@ -127,13 +131,32 @@ def test_booking_intake_stream_equals_batch(spark, small_dir, scratch):
 
 def test_booking_intake_rerun_appends_nothing(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
-    store, quarantine = f"{scratch}/bookings", f"{scratch}/quarantine"
-    first = jobs.run_booking_intake(t.booking_intake, t.reservation, t.table_assignment, t.dining_table, store,
-                                    quarantine)
-    cols = bookings.RESULT_COLUMNS
-    before = _counter(first.collect(), cols)
-    stored = spark.read.parquet(store).count()
-    again = jobs.run_booking_intake(t.booking_intake, t.reservation, t.table_assignment, t.dining_table, store,
-                                    quarantine)
-    assert _counter(again.collect(), cols) == before
-    assert spark.read.parquet(store).count() == stored > 0
+    run = lambda: jobs.run_booking_intake(t.booking_intake, t.reservation, t.table_assignment, t.dining_table, scratch)
+    before = _counter(run().collect(), bookings.RESULT_COLUMNS)
+    assert _counter(run().collect(), bookings.RESULT_COLUMNS) == before
+    assert jobs.booking_results(spark, scratch).count() == sum(before.values()) > 0
+
+
+def test_assignment_intake_rerun_appends_nothing(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    run = lambda: jobs.run_assignment_intake(t.table_assignment, t.reservation, t.dining_table, scratch)
+    before = run().count()
+    assert run().count() == before > 0
+
+
+def test_a_broken_off_batch_is_replaced(spark, scratch):
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    rows.where("n = 2").write.parquet(f"{scratch}/rows/attempt=broken")  # written, but never committed
+    for _ in range(2):
+        commit_batch(rows, scratch, "7")
+    assert sorted(r.n for r in read_committed(spark, scratch, rows.schema).collect()) == [1, 2]
+
+
+def test_stored_totals_may_change_between_runs(spark, scratch):
+    change = lambda seq, quantity: (seq, dt.datetime(2024, 5, 4), 1, 1, quantity, 1)
+    dish = frame(spark, "dish", [(1, "dish-1", decimal.Decimal("1"), "entree")])
+    for seq, quantity, stored, total in [(1, 5, 10, 15), (2, 7, 20, 32)]:
+        spark.createDataFrame([change(seq, quantity)], LINE_CHANGE).write.mode("append").parquet(f"{scratch}/feed")
+        order = frame(spark, "meal_order", [(1, None, decimal.Decimal(stored))])
+        rows = run_order_totals_stream(spark, f"{scratch}/feed", order, dish, f"{scratch}/out").collect()
+        assert [tuple(r) for r in rows] == [(1, total)]
