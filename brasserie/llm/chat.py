@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -76,13 +77,16 @@ def branches(links: DataFrame, keep: int | None = 1) -> DataFrame:
     )
     spans = [cut_lineage(first)]
     most_passes = spans[0].count().bit_length()
+    # Each pass takes up only the messages that have not reached their root yet.
     while len(spans) <= most_passes and not spans[-1].where("up IS NOT NULL").isEmpty():
-        beyond = spans[-1].select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        longer = spans[-1].join(beyond, ["conv_id", "up"], "left")
-        spans.append(cut_lineage(longer.select(*key, F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))))
+        reached = reduce(DataFrame.union, [s.where("up IS NULL") for s in spans[:-1]], spans[-1])
+        beyond = reached.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
+        longer = spans[-1].where("up IS NOT NULL").join(beyond, ["conv_id", "up"])
+        spans.append(cut_lineage(longer.select(*key, F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"))))
 
     answered = own.select("conv_id", F.col("parent").alias("message"))
-    leaves = spans[-1].where("up IS NULL").join(answered, key, "left_anti")
+    rooted = reduce(DataFrame.union, [s.where("up IS NULL") for s in spans])
+    leaves = rooted.join(answered, key, "left_anti")
     nth = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("total"), "message"))
     chosen = leaves.withColumn("branch", nth)
     chosen = chosen if keep is None else chosen.where(F.col("branch") <= keep)
