@@ -32,33 +32,36 @@ from brasserie.schema import (
 class Check:
     rule: str
     table: str
+    column: str
     definition: str
     predicate: Callable[[], Column]
 
 
 # The eleven check rules of the model, ch01 to ch11.
 CHECKS: tuple[Check, ...] = (
-    Check("ch01", "dining_table", "seats in (2, 4)", lambda: F.col("seats").isin(*TABLE_SEAT_SIZES)),
-    Check("ch02", "employee", "salary >= 1500", lambda: F.col("salary") >= MINIMUM_SALARY),
-    Check("ch03", "employee", "email like '%@%'", lambda: F.col("email").contains("@")),
+    Check("ch01", "dining_table", "seats", "seats in (2, 4)", lambda: F.col("seats").isin(*TABLE_SEAT_SIZES)),
+    Check("ch02", "employee", "salary", "salary >= 1500", lambda: F.col("salary") >= MINIMUM_SALARY),
+    Check("ch03", "employee", "email", "email like '%@%'", lambda: F.col("email").contains("@")),
     Check(
         "ch04",
         "dish",
+        "category",
         "category in ('entree', 'resistance', 'dessert', 'boisson')",
         lambda: F.col("category").isin(*CATEGORIES),
     ),
-    Check("ch05", "order_line", "quantity > 0", lambda: F.col("quantity") > 0),
-    Check("ch06", "order_service", "tip >= 0", lambda: F.col("tip") >= 0),
-    Check("ch07", "table_assignment", "started_at < ended_at", lambda: F.col("started_at") < F.col("ended_at")),
+    Check("ch05", "order_line", "quantity", "quantity > 0", lambda: F.col("quantity") > 0),
+    Check("ch06", "order_service", "tip", "tip >= 0", lambda: F.col("tip") >= 0),
+    Check("ch07", "table_assignment", "ended_at", "started_at < ended_at", lambda: F.col("started_at") < F.col("ended_at")),
     Check(
         "ch08",
         "reservation",
+        "reserved_at",
         "hour(reserved_at) between 11 and 14 or between 19 and 22",
         lambda: service_hours("reserved_at"),
     ),
-    Check("ch09", "reservation", "party_size > 0", lambda: F.col("party_size") > 0),
-    Check("ch10", "reservation", "sector in ('Interieur', 'Terasse', 'Etage')", lambda: F.col("sector").isin(*SECTORS)),
-    Check("ch11", "dish", "price > 0", lambda: F.col("price") > 0),
+    Check("ch09", "reservation", "party_size", "party_size > 0", lambda: F.col("party_size") > 0),
+    Check("ch10", "reservation", "sector", "sector in ('Interieur', 'Terasse', 'Etage')", lambda: F.col("sector").isin(*SECTORS)),
+    Check("ch11", "dish", "price", "price > 0", lambda: F.col("price") > 0),
 )
 CHECKS_BY_RULE = {c.rule: c for c in CHECKS}
 

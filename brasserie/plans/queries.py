@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasserie.operators import bookings, ids, orders, quality, reports, seating, sectors
-from brasserie.plans import jobs
+from brasserie.operators import bookings, demand, ids, orders, quality, reports, seating, sectors, utilisation
+from brasserie.plans import intake, jobs
 from brasserie.plans.views import publish_views as register_views
 from brasserie.plans.views import view_row_counts
 from brasserie.schema import STORED_TABLES
@@ -426,3 +426,31 @@ def staff_record_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         t.employee, t.access_grant, "staff_record", f"{new_run_dir(spark, 'records')}/extracts"
     )
 
+
+# ---------------------------------------------------------------- new records
+
+
+def master_data_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.run_master_data_intake(_stored(Tables(spark, data_dir)), new_run_dir(spark, "master_data_intake"))
+
+
+def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.run_order_intake(_stored(Tables(spark, data_dir)), new_run_dir(spark, "order_intake"))
+
+
+# ---------------------------------------------------------------- planning
+
+
+def dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return demand.dish_pairs(t.order_line, t.dish)
+
+
+def dish_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return demand.dish_demand_forecast(t.meal_order, t.order_line, t.dish, dt.date(2024, 12, 4))
+
+
+def table_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return utilisation.table_utilisation(t.dining_table, t.table_assignment)

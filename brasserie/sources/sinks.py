@@ -63,14 +63,17 @@ def commit_batch(df: DataFrame, path: str, batch: str) -> None:
     listed.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_committed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of all committed batches, with ``committed_at`` to tell later batches from earlier ones."""
+def read_committed(spark: SparkSession, path: str, schema: T.StructType, batch: str | None = None) -> DataFrame:
+    """Rows of all committed batches, or of one, with ``committed_at`` to tell later batches from earlier ones."""
     typed = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
     try:
         rows = spark.read.schema(typed).parquet(f"{path}/rows")
     except AnalysisException:
         rows = spark.createDataFrame([], typed)
-    return rows.join(_commits(spark, path).select("attempt", "committed_at"), "attempt").drop("attempt")
+    commits = _commits(spark, path)
+    if batch is not None:
+        commits = commits.where(F.col("batch") == batch)
+    return rows.join(commits.select("attempt", "committed_at"), "attempt").drop("attempt")
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame:

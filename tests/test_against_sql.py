@@ -14,7 +14,8 @@ import os
 import duckdb
 import pytest
 
-from brasserie.operators import access, bookings, ids, orders, quality, reports, seating, sectors
+from brasserie.operators import access, bookings, demand, ids, orders, quality, reports, seating, sectors, utilisation
+from brasserie.plans import intake
 from brasserie.plans import queries as q
 from brasserie.sources import tables
 from brasserie.streaming import dish_popularity as stream_dishes
@@ -93,6 +94,10 @@ CASES = {
     "order_totals_remove": (q.order_totals_remove, orders.ORDER_TOTALS_REMOVE_SQL),
     "admit_reservations": (q.admit_reservations, seating.ADMIT_RESERVATIONS_SQL),
     "sector_monthly_bookings": (q.sector_monthly_bookings, reports.SECTOR_MONTHLY_BOOKINGS_SQL),
+    "master_data_intake": (q.master_data_intake, intake.MASTER_DATA_INTAKE_SQL),
+    "order_intake": (q.order_intake, intake.ORDER_INTAKE_SQL),
+    "dish_pairs": (q.dish_pairs, demand.DISH_PAIRS_SQL),
+    "table_utilisation": (q.table_utilisation, utilisation.TABLE_UTILISATION_SQL),
 }
 
 
