@@ -61,21 +61,19 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return hashed.asNondeterministic()(text.cast("binary"))
 
 
-def _block_keys(max_bits: int, blocks: int) -> Column:
-    """Array of (choice of blocks, their bits): one entry for each choice of ``blocks - max_bits`` blocks."""
+def _block_masks(max_bits: int, blocks: int) -> list[int]:
+    """A signed 64-bit mask for each choice of ``blocks - max_bits`` blocks."""
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
     masks = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for k, chosen in enumerate(combinations(masks, blocks - max_bits)):
-        mask = sum(chosen)
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.struct(F.lit(k).alias("choice"), F.col("fp").bitwiseAND(F.lit(signed)).alias("bits")))
-    return F.array(*keys)
+    chosen = map(sum, combinations(masks, blocks - max_bits))
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in chosen]
 
 
 def _meeting(fps: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """(choice, bits, fp, members) of block values that at least two fingerprints share."""
-    keyed = fps.select("fp", F.explode(_block_keys(max_bits, blocks)).alias("key")).select("key.choice", "key.bits", "fp")
+    masks = F.lit(np.array(_block_masks(max_bits, blocks), np.int64))  # one constant, however many choices there are
+    keyed = fps.select("fp", F.posexplode(masks).alias("choice", "mask"))
+    keyed = keyed.select("choice", F.col("fp").bitwiseAND(F.col("mask")).alias("bits"), "fp")
     shared = keyed.groupBy("choice", "bits").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     return keyed.join(shared, ["choice", "bits"])
 
@@ -102,9 +100,10 @@ def components(pairs: DataFrame) -> DataFrame:
 
     Each pass takes the smallest root among the neighbours and then the
     root's own root, so long chains shrink quickly. A pass ends in a table in
-    the shared checkpoint folder.
+    the shared checkpoint folder. ``pairs`` is read again in every pass, so it
+    should be a stored table.
     """
-    edges = cut_lineage(pairs.union(pairs.select("b", "a")).toDF("fp", "other"))
+    edges = pairs.union(pairs.select("b", "a")).toDF("fp", "other")
     roots = cut_lineage(edges.groupBy("fp").agg(F.min("other").alias("near")).select("fp", F.least("fp", "near").alias("root")))
     while True:
         near = edges.join(roots.select(F.col("fp").alias("other"), "root"), "other").groupBy("fp").agg(F.min("root").alias("near"))
