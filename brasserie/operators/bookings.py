@@ -9,6 +9,8 @@ capacity threshold the next one is checked against.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -201,20 +203,17 @@ def delete_reservations(
     order links). Referenced bookings are ``blocked``; nothing cascades.
     Rows that do not match are ``kept``.
     """
-    referenced = None
-    for child in children:
-        ids = child.select("reservation_id").where(F.col("reservation_id").isNotNull())
-        referenced = ids if referenced is None else referenced.unionByName(ids)
-    referenced = referenced.distinct().withColumn("_referenced", F.lit(True))
+    columns = [f.name for f in SCHEMAS["reservation"].fields]
     matched = F.coalesce(condition, F.lit(False))
-    flagged = reservation.join(referenced, "reservation_id", "left")
-    return flagged.select(
-        *[f.name for f in SCHEMAS["reservation"].fields],
-        F.when(matched & F.col("_referenced"), F.lit("blocked"))
-        .when(matched, F.lit("deleted"))
-        .otherwise(F.lit("kept"))
-        .alias("status"),
+    referenced = reduce(DataFrame.union, [child.select("reservation_id") for child in children]).distinct()
+    status = F.when(F.col("_referenced"), F.lit("blocked")).otherwise(F.lit("deleted"))
+    # Only matching bookings meet their children, once; the result is read several times.
+    judged = cut_lineage(
+        reservation.where(matched)
+        .join(referenced.withColumn("_referenced", F.lit(True)), "reservation_id", "left")
+        .select(*columns, status.alias("status"))
     )
+    return reservation.where(~matched).select(*columns, F.lit("kept").alias("status")).union(judged)
 
 
 DELETE_RESERVATIONS_SQL = """

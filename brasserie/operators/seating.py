@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brasserie.operators.reports import released_seats
 from brasserie.operators.timeline import running_sum
 from brasserie.schema import NO_CAPACITY_ERROR
+from brasserie.sources.sinks import cut_lineage
 
 # ---------------------------------------------------------------- starts
 
@@ -167,33 +168,31 @@ def _holds(table_assignment: DataFrame, dining_table: DataFrame) -> DataFrame:
 def _table_sweep(holds: DataFrame, probes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-table holding counts, and the seat changes of tables turning busy or free.
 
-    Returns ``counted`` (table_id, at, delta, probe, holding: assignments
-    holding the table just after ``at``; probe rows carry ``delta`` 0) and
-    ``transitions`` (at, delta seats, probe 0) over all tables: +seats where
-    a table's count leaves zero, -seats where it returns to zero. A table
-    counts once however many assignments overlap it.
+    Returns ``counted`` (table_id, seats, at, delta, probe, holding:
+    assignments holding the table just after ``at``; probe rows carry
+    ``delta`` 0) and ``transitions`` (at, delta seats, probe 0) over all
+    tables: +seats where a table's count leaves zero, -seats where it returns
+    to zero. A table counts once however many assignments overlap it. Both
+    are stored tables, as later steps read them several times.
+
+    ``probes`` has table_id, seats and at.
     """
+    ends = [F.struct(F.col(c).alias("at"), F.lit(n).alias("delta")) for c, n in (("started_at", 1), ("ended_at", -1))]
     changes = (
-        holds.select("table_id", F.col("started_at").alias("at"), F.lit(1).alias("delta"))
-        .unionByName(
-            holds.where(F.col("ended_at").isNotNull()).select(
-                "table_id", F.col("ended_at").alias("at"), F.lit(-1).alias("delta")
-            )
-        )
+        holds.select("table_id", "seats", F.inline(F.array(*ends)))
+        .where(F.col("at").isNotNull())
         .groupBy("table_id", "at")
-        .agg(F.sum("delta").cast("bigint").alias("delta"))
+        .agg(F.max("seats").alias("seats"), F.sum("delta").cast("bigint").alias("delta"))
         .withColumn("probe", F.lit(0))
     )
     if probes is not None:
         changes = changes.unionByName(
-            probes.select("table_id", "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe"))
+            probes.select("table_id", "seats", "at", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("probe"))
         )
-    counted = running_sum(changes, ["table_id"], "at", "probe", "delta", "holding")
-    seats = holds.select("table_id", "seats").distinct()
+    counted = cut_lineage(running_sum(cut_lineage(changes), ["table_id"], "at", "probe", "delta", "holding"))
     before = F.col("holding") - F.col("delta")
     transitions = (
         counted.where(F.col("probe") == 0)
-        .join(seats, "table_id")
         .select(
             "at",
             F.when((before == 0) & (F.col("holding") > 0), F.col("seats"))
@@ -206,7 +205,7 @@ def _table_sweep(holds: DataFrame, probes: DataFrame | None = None) -> tuple[Dat
         .agg(F.sum("delta").alias("delta"))
         .withColumn("probe", F.lit(0))
     )
-    return counted, transitions
+    return counted, cut_lineage(transitions)
 
 
 def busy_seats_at(transitions: DataFrame, times: DataFrame) -> DataFrame:
@@ -253,7 +252,7 @@ def admit_by_availability(
         .select("reservation_id", F.col("reserved_at").alias("t"))
         .distinct()
     )
-    own = (
+    own = cut_lineage(
         booked.join(holds, "reservation_id")
         .where((F.col("started_at") <= F.col("t")) & (F.col("t") < ends))
         .groupBy("reservation_id", "t", "table_id", "seats")
@@ -261,7 +260,7 @@ def admit_by_availability(
     )
 
     # Sweep 1: holding count per table at each change and at each own-hold probe.
-    probes = own.select("table_id", F.col("t").alias("at")).distinct()
+    probes = own.select("table_id", "seats", F.col("t").alias("at")).distinct()
     counted, transitions = _table_sweep(holds, probes)
 
     # Sweep 2: busy seats at every booking time.
@@ -277,20 +276,17 @@ def admit_by_availability(
     )
 
     total = total_seats(dining_table)
-    free = (
-        total - F.coalesce(F.col("busy_seats"), F.lit(0)) + F.coalesce(F.col("own_seats"), F.lit(0))
-    ).cast("bigint")
-    return (
-        reservation.select("reservation_id", "reserved_at", "party_size")
-        .join(busy, "reserved_at", "left")
+    free = (total - F.col("busy_seats") + F.coalesce(F.col("own_seats"), F.lit(0))).cast("bigint")
+    bookings = reservation.select("reservation_id", "reserved_at", "party_size")
+    timed = (
+        bookings.join(busy, "reserved_at")
         .join(add_back, ["reservation_id", "reserved_at"], "left")
-        .select(
-            "reservation_id",
-            "reserved_at",
-            "party_size",
-            F.when(F.col("reserved_at").isNotNull(), free).alias("free_seats"),
-        )
-        .withColumn("admitted", F.coalesce(F.col("party_size") <= F.col("free_seats"), F.lit(True)))
+        .select("reservation_id", "reserved_at", "party_size", free.alias("free_seats"))
+    )
+    # Bookings without a time have nothing to look up, so they stay out of the joins.
+    untimed = bookings.where(F.col("reserved_at").isNull()).withColumn("free_seats", F.lit(None).cast("bigint"))
+    return timed.union(untimed).withColumn(
+        "admitted", F.coalesce(F.col("party_size") <= F.col("free_seats"), F.lit(True))
     )
 
 
@@ -400,23 +396,21 @@ def double_booked_tables(table_assignment: DataFrame) -> DataFrame:
         .distinct()
         .where(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("started_at")))
     )
-    ties = ["kind", "reservation_id", "ended_at"]
-    starts = a.select(
-        "table_id", F.col("started_at").alias("at"), F.lit(1).alias("kind"), "reservation_id", "ended_at",
-        F.lit(1).cast("bigint").alias("n"),
-    )
-    # An end probe sorts before starts at the same instant: touching is no overlap.
-    ends = a.where(F.col("ended_at").isNotNull()).select(
-        "table_id", F.col("ended_at").alias("at"), F.lit(0).alias("kind"), "reservation_id",
-        F.col("started_at").alias("ended_at"), F.lit(0).cast("bigint").alias("n"),
-    )
-    counted = running_sum(starts.unionByName(ends), ["table_id"], "at", ties, "n", "starts_so_far")
+    # Each interval gives a start and an end; an end sorts before starts at the same instant: touching is no overlap.
+    # ``other`` is the interval's other edge.
+    edges = [
+        F.struct(F.col(at).alias("at"), F.lit(kind).alias("kind"), F.col(other).alias("other"), F.lit(kind).cast("bigint").alias("n"))
+        for at, kind, other in (("started_at", 1, "ended_at"), ("ended_at", 0, "started_at"))
+    ]
+    events = a.select("table_id", "reservation_id", F.inline(F.array(*edges))).where(F.col("at").isNotNull())
+    ties = ["kind", "reservation_id", "other"]
+    counted = cut_lineage(running_sum(cut_lineage(events), ["table_id"], "at", ties, "n", "starts_so_far"))
     positions = counted.where(F.col("kind") == 1).select(
-        "table_id", "reservation_id", F.col("at").alias("started_at"), "ended_at",
+        "table_id", "reservation_id", F.col("at").alias("started_at"), F.col("other").alias("ended_at"),
         F.col("starts_so_far").alias("pos"),
     )
     reach = counted.where(F.col("kind") == 0).select(
-        "table_id", "reservation_id", F.col("ended_at").alias("started_at"), F.col("at").alias("ended_at"),
+        "table_id", "reservation_id", F.col("other").alias("started_at"), F.col("at").alias("ended_at"),
         F.col("starts_so_far").alias("last"),
     )
     per_table = positions.groupBy("table_id").agg(F.count(F.lit(1)).alias("table_starts"))

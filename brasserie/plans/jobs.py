@@ -96,8 +96,12 @@ def run_assignment_intake(
 def run_update_reservations(
     reservation: DataFrame, condition: Column, changes: dict[str, Column], snapshot_path: str, rejected_path: str
 ) -> DataFrame:
-    """Bulk update into a new snapshot; rows whose new values break a rule are written with the rule."""
-    result = cut_lineage(bookings.update_reservations(reservation, condition, changes))
+    """Bulk update into a new snapshot; rows whose new values break a rule are written with the rule.
+
+    ``condition`` and ``changes`` must give the same values each time they are
+    evaluated: every output is read straight from ``reservation``.
+    """
+    result = bookings.update_reservations(reservation, condition, changes)
     write_snapshot(result.select(*[f.name for f in RESERVATION.fields]), snapshot_path)
     write_snapshot(result.where(F.col("status") == "rejected"), rejected_path)
     return result.drop("failed_rules")
@@ -107,7 +111,7 @@ def run_delete_reservations(
     reservation: DataFrame, condition: Column, children: list[DataFrame], snapshot_path: str, blocked_path: str
 ) -> DataFrame:
     """Write a snapshot without the deleted bookings and report the blocked ones."""
-    result = cut_lineage(bookings.delete_reservations(reservation, condition, children))
+    result = bookings.delete_reservations(reservation, condition, children)
     write_snapshot(result.where(F.col("status") != "deleted").drop("status"), snapshot_path)
     write_snapshot(result.where(F.col("status") == "blocked"), blocked_path)
     return result
@@ -189,22 +193,27 @@ def _judge(df: DataFrame, table: str, clean_parents: dict[str, DataFrame]) -> Da
     snapshots are closed under their references.
     """
     columns = df.columns
-    rows = df.distinct()
     key = list(PRIMARY_KEYS[table])
-    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_key_rows"))
-    rows = rows.join(counts, [rows[k].eqNullSafe(counts[k]) for k in key], "left").select(rows["*"], "_key_rows")
+    # A hash skips NULLs, so it also takes in which columns are NULL.
+    row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    repeated = cut_lineage(
+        df.groupBy(*key)
+        .agg(F.min(row_hash).alias("_first"), F.max(row_hash).alias("_last"))
+        .where("_first != _last")
+        .select(*key, F.lit(True).alias("_repeated"))
+    )
+    # Few keys repeat: as a stored table of known size they travel to the rows, not the rows to them.
+    rows = df.distinct().join(repeated, key, "left")
     flags = [(c.rule, ~c.predicate()) for c in quality.CHECKS if c.table == table]
     flags += [(f"width_{c}", F.length(c) > w) for t, c, w in TEXT_WIDTHS if t == table]
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    flags.append(("pk", null_key | (F.col("_key_rows") > 1)))
+    flags.append(("pk", null_key | F.col("_repeated").isNotNull()))
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child != table:
             continue
-        known = (
-            clean_parents[parent]
-            .select(F.col(parent_column).alias(f"_ref_{column}"))
-            .distinct()
-            .withColumn(f"_has_{column}", F.lit(True))
+        # A clean parent's key is unique.
+        known = clean_parents[parent].select(
+            F.col(parent_column).alias(f"_ref_{column}"), F.lit(True).alias(f"_has_{column}")
         )
         rows = rows.join(known, rows[column] == known[f"_ref_{column}"], "left").drop(f"_ref_{column}")
         flags.append((f"fk_{column}", F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
