@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from brasserie.operators import bookings, orders, quality, seating
 from brasserie.operators.access import entitled_rows
 from brasserie.operators.ids import next_id_base
+from brasserie.operators.placement import seat_bookings
 from brasserie.schema import FOREIGN_KEYS, MEAL_ORDER, PRIMARY_KEYS, RESERVATION, STORED_TABLES, TABLE_ASSIGNMENT, TEXT_WIDTHS
 from brasserie.sources.sinks import commit_batch, cut_lineage, read_committed, write_snapshot
 from brasserie.sources.tables import table_path
@@ -93,6 +94,21 @@ def run_assignment_intake(
     return matching(read_committed(spark, store_path, schema).drop("committed_at"), new_assignments, "left_semi")
 
 
+def run_seat_bookings(
+    reservation: DataFrame, table_assignment: DataFrame, dining_table: DataFrame, out_dir: str, hold_minutes: int = 90
+) -> DataFrame:
+    """Give tables to the bookings that wait for some; write the new assignments and the bookings left without.
+
+    Returns every waiting booking with its tables.
+    """
+    seated = cut_lineage(seat_bookings(reservation, table_assignment, dining_table, hold_minutes))
+    until = F.col("reserved_at") + F.make_dt_interval(mins=F.lit(hold_minutes))
+    new = seated.select("reservation_id", F.explode("table_ids").alias("table_id"), F.col("reserved_at").alias("started_at"), until.alias("ended_at"))
+    write_snapshot(new, table_path(out_dir, "table_assignment"))
+    write_snapshot(seated.where(F.size("table_ids") == 0).drop("table_ids"), f"{out_dir}/without_table")
+    return seated
+
+
 def run_update_reservations(
     reservation: DataFrame, condition: Column, changes: dict[str, Column], snapshot_path: str, rejected_path: str
 ) -> DataFrame:

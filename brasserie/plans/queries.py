@@ -299,6 +299,11 @@ def double_booked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return seating.double_booked_tables(Tables(spark, data_dir).table_assignment)
 
 
+def seat_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return jobs.run_seat_bookings(t.reservation, t.table_assignment, t.dining_table, new_run_dir(spark, "seat_bookings"))
+
+
 def assignment_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return jobs.run_assignment_intake(
