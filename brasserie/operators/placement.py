@@ -155,4 +155,7 @@ def seat_bookings(
         return found.assign(table_ids=[sorted(ids[tables].tolist()) for tables in placed])
 
     schema = "reservation_id long, reserved_at timestamp_ntz, party_size int, table_ids array<long>"
-    return waiting.groupBy("service").cogroup(tables.groupBy("offered_to")).applyInPandas(settle, schema)
+    # Services are many and small in bytes: a fixed number of tasks keeps them from being merged into one.
+    tasks = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parties, offers = waiting.repartition(tasks, "service"), tables.repartition(tasks, "offered_to")
+    return parties.groupBy("service").cogroup(offers.groupBy("offered_to")).applyInPandas(settle, schema)
