@@ -1,9 +1,10 @@
 """Log-likelihood of whole documents under a recurrent language model, beside a word-frequency baseline.
 
-Word counts come from all training documents. The most frequent words form
-the network's vocabulary. Any other word is predicted as "other" by the
-network and told apart by its smoothed frequency among the others, so the
-score is a probability over all texts.
+Word counts come from all training documents, and the network is trained on
+all of them where they are read. The most frequent words form its vocabulary.
+Any other word is predicted as "other" by the network and told apart by its
+smoothed frequency among the others, so the score is a probability over all
+texts.
 
 Counts of frequent words, a table of fixed size, travel with the tasks that
 read the texts. Only the remaining words are joined with the full count
@@ -27,6 +28,7 @@ from brasserie.sources.sinks import cut_lineage
 _SPACE = r"[\x20\x09-\x0D]+"
 _CARRIED = 60_000
 _WORDS_AT_ONCE = 400_000
+_TOKENS_A_COPY = 1_000_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -37,14 +39,57 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return written.groupBy(lower.alias("word")).agg(F.sum("n").alias("n"))
 
 
-def sample_passages(docs: DataFrame, documents: int, words: int) -> list[bytes]:
-    """At most ``words`` consecutive words from each of at most ``documents`` documents, drawn by the hash of their ids."""
-    draw = F.xxhash64("doc_id")
-    drawn = docs.where("text IS NOT NULL").select("doc_id").orderBy(draw, "doc_id").limit(documents)
-    texts = docs.join(F.broadcast(drawn), "doc_id", "left_semi").withColumn("w", F.split("text", _SPACE))
-    start = F.pmod(draw, F.greatest(F.size("w") - words, F.lit(1))).cast("int") + 1
-    passages = texts.select("doc_id", F.array_join(F.slice("w", start, words), " ").alias("passage"))
-    return [r.passage.encode() for r in sorted(passages.collect(), key=lambda r: (str(r.doc_id), r.passage))]
+def fit(model: RecurrentModel, training: DataFrame, ids: dict[bytes, int], tokens: int, rounds: int = 3) -> RecurrentModel:
+    """The model fitted to all texts of ``training``, which have ``tokens`` tokens; ``ids`` has the network's words.
+
+    Each round takes another share of the texts. Every task fits its own copy
+    of the model to all its texts of that share; the next round starts from
+    the mean of the copies, weighted by their tokens. A small corpus is read
+    by fewer tasks, in narrower steps and several times over, so that each
+    copy takes enough steps.
+    """
+    context = training.sparkSession.sparkContext
+    words = context.broadcast(ids)
+    other = len(model.inputs) - 1
+    lanes = min(max(tokens // 10_000, 8), 512)
+    passes = min(max(1_000_000 // max(tokens, 1), 1), 8)
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
+    means = min(math.isqrt(tokens // _TOKENS_A_COPY) + 1, 64)
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, seen = 0.0, 0
+        for batch in batches:
+            for row, n in zip(batch.weights, batch.tokens, strict=True):
+                total, seen = total + n * np.frombuffer(row, np.float32).astype(float), seen + n
+        if seen:
+            yield pd.DataFrame({"weights": [(total / seen).astype(np.float32).tobytes()], "tokens": [seen]})
+
+    for i in range(rounds):
+        start = context.broadcast(model)
+
+        def fitted(batches: Iterator[pd.DataFrame], start=start, rate=0.01 * 0.3**i) -> Iterator[pd.DataFrame]:
+            def blocks() -> Iterator[np.ndarray]:
+                held: list[int] = []
+                for batch in batches:
+                    for text in batch.text:
+                        held.extend(words.value.get(w, other) for w in text.lower().split())
+                        held.append(END)
+                        if len(held) > _WORDS_AT_ONCE:
+                            yield np.array(held)
+                            held = []
+                if held:
+                    yield np.array(held)
+
+            own = start.value.unpacked(start.value.packed())
+            if n := train(own, blocks(), passes, lanes, rate=rate):
+                yield pd.DataFrame({"weights": [own.packed().tobytes()], "tokens": [n]})
+
+        texts = training.where(share == i).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        copies = texts.coalesce(tokens // _TOKENS_A_COPY + 1).mapInPandas(fitted, "weights binary, tokens long")
+        found = copies.repartition(means).mapInPandas(average, "weights binary, tokens long").toPandas()
+        for mean in average(iter([found])):
+            model = model.unpacked(np.frombuffer(mean.weights[0], np.float32))
+    return model
 
 
 def score_texts(
@@ -53,16 +98,13 @@ def score_texts(
     vocabulary: int = 3072,
     members: int = 64,
     hidden: int = 16,
-    sample_documents: int = 1000,
-    sample_words: int = 600,
 ) -> DataFrame:
     """Scores of every text of ``docs`` (doc_id, text), learned from ``training`` (doc_id, text).
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score, in
     log10. A text's tokens are its words and one end; null counts as empty.
-    The network's weights are fitted to a sample of at most
-    ``sample_documents`` passages of ``sample_words`` words; the word counts
-    cover all training texts. Rows that repeat a doc_id are scored one by one.
+    The network's weights and the word counts are both learned from all
+    training texts. Rows that repeat a doc_id are scored one by one.
     """
     spark = docs.sparkSession
     counts = cut_lineage(word_counts(training))
@@ -76,9 +118,7 @@ def score_texts(
     inner = seen[:vocabulary]
     others = n_train - inner.sum()
     model = RecurrentModel.new(np.maximum(inner, 0.5), others, members, hidden)
-    other = len(model.inputs) - 1
-    ids = lambda text: np.array([*(min(carried.get(w, other), other) if carried.get(w, other) < vocabulary else other for w in text.lower().split()), END])
-    train(model, [ids(text) for text in sample_passages(training, sample_documents, sample_words)])
+    model = fit(model, training, {w: i for w, i in carried.items() if i < vocabulary}, n_train)
     # Smoothed mass of all words outside the vocabulary, one unseen word included.
     rest = math.log10(n_train + distinct + 1 - (inner + 1).sum()) if distinct + 1 > len(inner) else 0.0
     shared = spark.sparkContext.broadcast((carried, np.log10(seen + 1), seen > 0, model))  # at most _CARRIED words

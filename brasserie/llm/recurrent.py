@@ -11,6 +11,7 @@ through the complete text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,6 +56,15 @@ class RecurrentModel:
     def weights(self) -> list[np.ndarray]:
         return [self.inputs, self.state, self.to_class, self.class_bias, self.to_word, self.word_bias]
 
+    def packed(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights])
+
+    def unpacked(self, row: np.ndarray) -> RecurrentModel:
+        """A model of this shape with the weights of ``row``."""
+        parts = np.split(row, np.cumsum([w.size for w in self.weights])[:-1])
+        return RecurrentModel(*(x.reshape(w.shape).astype(w.dtype) for x, w in zip(parts, self.weights, strict=True)))
+
     def step(self, token_part: np.ndarray, before: np.ndarray):
         """One step for many texts: gates, candidate and the new state."""
         hidden = before.shape[1]
@@ -105,11 +115,11 @@ class RecurrentModel:
         """Loss, its gradients for one window (time, lane) and the state after it. A text's first input clears the state."""
         steps, lanes = inputs.shape
         hidden = carried.shape[1]
-        past, state = [], carried
+        past, state, token_parts = [], carried, self.inputs[inputs]
         for t in range(steps):
             keep = (inputs[t] != END)[:, None].astype(state.dtype)
             before = state * keep
-            *parts, state = self.step(self.inputs[inputs[t]], before)
+            *parts, state = self.step(token_parts[t], before)
             past.append((keep, before, *parts, state))
         states, flat = np.concatenate([p[-1] for p in past]), targets.ravel()
 
@@ -127,17 +137,21 @@ class RecurrentModel:
 
         later = np.zeros_like(carried)
         to_inputs = np.empty((steps, lanes, 3 * hidden), self.inputs.dtype)
+        to_carried = np.empty_like(to_inputs)
         for t in range(steps - 1, -1, -1):
             keep, before, update, reset, old, candidate, _ = past[t]
             slope = to_state[t] + later
-            to_candidate = slope * (1 - update) * (1 - candidate**2)
-            to_update = slope * (before - candidate) * update * (1 - update)
-            to_reset = to_candidate * old * reset * (1 - reset)
-            to_inputs[t] = np.concatenate([to_update, to_reset, to_candidate], axis=1)
-            to_carried = np.concatenate([to_update, to_reset, to_candidate * reset], axis=1)
-            grads[1] += before.T @ to_carried
-            later = (slope * update + to_carried @ self.state.T) * keep
-        np.add.at(grads[0], inputs.ravel(), to_inputs.reshape(-1, 3 * hidden))
+            to_candidate = slope * (1 - update) * (1 - candidate * candidate)
+            to_inputs[t, :, :hidden] = slope * (before - candidate) * update * (1 - update)
+            to_inputs[t, :, hidden : 2 * hidden] = to_candidate * old * reset * (1 - reset)
+            to_inputs[t, :, 2 * hidden :] = to_candidate
+            to_carried[t] = to_inputs[t]
+            to_carried[t, :, 2 * hidden :] *= reset
+            later = (slope * update + to_carried[t] @ self.state.T) * keep
+        grads[1][:] = np.concatenate([p[1] for p in past]).T @ to_carried.reshape(-1, 3 * hidden)
+        order = np.argsort(inputs.ravel(), kind="stable")
+        tokens, first = np.unique(inputs.ravel()[order], return_index=True)
+        grads[0][tokens] = np.add.reduceat(to_inputs.reshape(-1, 3 * hidden)[order], first, axis=0)
         return loss, grads, state
 
 
@@ -158,26 +172,29 @@ def _softmax_miss(scores: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, float
     return scores, loss
 
 
-def train(model: RecurrentModel, texts: list[np.ndarray], passes: int = 2, lanes: int = 32, window: int = 24, rate: float = 0.01) -> list[float]:
-    """Fit to texts (id arrays ending in END) in place by Adam; returns the loss per token of each pass."""
-    stream = np.concatenate(texts) if texts else np.array([], np.int64)
-    length = len(stream) // lanes
-    if not length:
-        return []
-    targets = stream[: length * lanes].reshape(lanes, length).T
-    inputs = np.vstack([np.full((1, lanes), END), targets[:-1]])
+def train(model: RecurrentModel, blocks: Iterable[np.ndarray], passes: int, lanes: int, window: int = 24, rate: float = 0.01) -> int:
+    """Fit in place by Adam to every token of ``blocks`` (ids of whole texts, each ending in END); returns their number.
+
+    A block is cut into ``lanes`` equal parts that are read side by side. The
+    last part is filled up from the start of the block.
+    """
     mean, square = [np.zeros_like(w) for w in model.weights], [np.zeros_like(w) for w in model.weights]
-    losses, n, total = [], 0, passes * -(-length // window)
-    for _ in range(passes):
-        state, lost = np.zeros((lanes, model.state.shape[0]), model.state.dtype), 0.0
-        for t in range(0, length, window):
-            loss, grads, state = model.gradients(inputs[t : t + window], targets[t : t + window], state)
-            lost, n = lost + loss, n + 1
-            pace = rate * (1 - 0.9 * n / total) * np.sqrt(1 - 0.999**n) / (1 - 0.9**n)
-            for w, g, m, s in zip(model.weights, grads, mean, square, strict=True):
-                g /= lanes * window
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                w -= pace * m / (np.sqrt(s) + 1e-8)
-        losses.append(lost / (length * lanes))
-    return losses
+    tokens = n = 0
+    for block in blocks:
+        tokens += len(block)
+        length = -(-len(block) // lanes)
+        targets = np.resize(block, lanes * length)
+        inputs = np.append(END, targets[:-1]).reshape(lanes, length).T
+        targets = targets.reshape(lanes, length).T
+        for _ in range(passes):
+            state = np.zeros((lanes, model.state.shape[0]), model.state.dtype)
+            for t in range(0, length, window):
+                _, grads, state = model.gradients(inputs[t : t + window], targets[t : t + window], state)
+                n += 1
+                pace = rate * np.sqrt(1 - 0.999**n) / (1 - 0.9**n)
+                for w, g, m, s in zip(model.weights, grads, mean, square, strict=True):
+                    g /= lanes * window
+                    m += 0.1 * (g - m)
+                    s += 0.001 * (g * g - s)
+                    w -= pace * m / (np.sqrt(s) + 1e-8)
+    return tokens

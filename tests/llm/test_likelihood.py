@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from brasserie.llm.likelihood import score_texts
+from brasserie.llm.likelihood import fit, score_texts
 from brasserie.llm.recurrent import RecurrentModel
 
 
@@ -58,3 +58,15 @@ def test_scores(spark):
     assert all(r.score < 0 for r in out.values())
     assert score_texts(docs.where("false"), docs).isEmpty()
     assert score_texts(docs, docs.where("false")).count() == docs.count()
+
+
+def test_every_text_trains_the_network(spark):
+    # One long text: its only "b" is far behind the first words.
+    texts = [("x", "a " * 5000 + "b"), *((str(i), "a a") for i in range(1500))]
+    ids = {b"a": 1, b"b": 2}
+    tokens = 5002 + 3 * 1500
+    docs = spark.createDataFrame(texts, "doc_id string, text string").coalesce(1)
+    start = RecurrentModel.new(np.array([1501.0, 8000, 1]), 1, 3, 4)
+    with_b = fit(start, docs, ids, tokens, rounds=1)
+    without = fit(start, docs.replace("a " * 5000 + "b", "a " * 5000 + "a", "text"), ids, tokens, rounds=1)
+    assert with_b.word_bias[0, 2] > without.word_bias[0, 2]
