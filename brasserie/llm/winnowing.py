@@ -4,6 +4,10 @@ A text is cut into tokens; every run of ``k`` tokens is hashed, and of each
 window of ``w`` neighbouring hashes the smallest is kept, the rightmost one
 on ties. Two texts that share a passage of ``k + w - 1`` tokens therefore
 always share a kept hash, and its position says where.
+
+A token is a word. In scripts written without blanks, and in any unbroken run
+longer than a word, a token begins at every character and takes in the next
+few, so a shared passage is found wherever it begins in the run.
 """
 
 from __future__ import annotations
@@ -11,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words are cut after 8 characters, so that text without blanks is fingerprinted too.
-_TOKEN = r"[^\x20\x09-\x0D]{1,8}"
+_BLANK = r"\x20\x09-\x0D"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_IN_WORD = f"[^{_BLANK}{_UNSPACED}]"
+_WORD = f"(?<!{_IN_WORD}){_IN_WORD}{{1,16}}+(?!{_IN_WORD})"
+# The first group is the token. After a word the search goes on behind it, else at the next character.
+_TOKEN = f"(?=({_WORD}|[^{_BLANK}]{{1,6}}))(?:{_WORD}|[^{_BLANK}])"
 _LAST = (1 << 31) - 1
 _HASH_BITS = 32
 
@@ -43,7 +51,7 @@ def winnow(text: Column, k: int = 3, w: int = 4) -> Column:
         """Compute ``value`` once for all its uses in ``then``."""
         return F.get(F.transform(F.array(value), then), F.lit(0))
 
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(1))
     kept = let(tokens, lambda t: F.when(F.size(t) > 0, let(run(t), smallest)).otherwise(F.array().cast("array<bigint>")))
     return kept
 

@@ -38,3 +38,15 @@ def test_odd_texts(spark):
     assert none == empty == ([], []) and len(one[0]) == len(two[0]) == 1 and len(long[0]) >= 1
     alike = spark.range(1).select(w.likeness(F.array().cast("array<bigint>"), F.array().cast("array<bigint>")).alias("x"))
     assert alike.first().x == 1.0
+
+
+def test_passages_in_unbroken_text_share_a_hash(spark):
+    rng = random.Random(3)
+    for first, last in ((0x4E00, 0x9FA5), (0x0E01, 0x0E2E), (0x61, 0x7A)):
+        some = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+        texts = []
+        for shift in range(16):
+            shared = some(17)
+            texts += [some(20) + shared + some(5), some(20 + shift) + shared]
+        found = kept(spark, texts)
+        assert all(set(a[0]) & set(b[0]) for a, b in zip(found[::2], found[1::2], strict=True))
