@@ -4,7 +4,8 @@ A hash table turns all vectors with the same pseudo-random rotation (random
 signs and a fast Hadamard transform, three times) and files each unit vector
 under the signed axis it lies nearest to. A query looks into the few axes that
 it lies nearest to itself, in every table; what it finds there is ranked by
-exact distance on the original vectors.
+exact distance on the original vectors. A query that finds too few there is
+compared with all vectors.
 
 Queries are a small share of the rows. They go out in blocks of bounded size;
 the indexed vectors stay where they are read, are hashed there, and each task
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brasserie.sources.sinks import cut_lineage
+
 _ROWS_AT_ONCE = 4096
 
 
@@ -79,17 +82,26 @@ def nearest(
     ``vectors`` has vec_id and embedding. Ties go to the smaller vec_id. Rows
     with an unusable vector, or without an id, take no part. Vectors are
     compared only with those of the same length. A query does not find rows
-    with its own id.
+    with its own id. It finds fewer than ``k`` only if there are no more.
     """
-    spark = vectors.sparkSession
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     rows = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     queries = rows.where("asks").select("vec_id", "embedding").dropDuplicates(["vec_id"])
+    hashed = cut_lineage(_search(rows, queries, k, tables, probes, query_block))
+    served = hashed.where(F.col("rank") == k).select("query_id")
+    short = cut_lineage(queries.join(served, queries.vec_id == served.query_id, "left_anti"))
+    if short.isEmpty():
+        return hashed
+    return hashed.join(served, "query_id", "left_semi").union(_search(rows, short, k, 0, 0, query_block))
+
+
+def _search(rows: DataFrame, queries: DataFrame, k: int, tables: int, probes: int, query_block: int) -> DataFrame:
+    """Ranked finds of ``queries`` among ``rows``; without tables, every row is compared."""
     blocks = max(1, math.ceil(queries.count() / query_block))
     found = []
     for block in range(blocks):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
-        shared = spark.sparkContext.broadcast(_by_length(asked, tables, probes))  # about query_block vectors
+        shared = rows.sparkSession.sparkContext.broadcast(_by_length(asked, tables, probes))  # about query_block vectors
         found.append(rows.select("vec_id", "embedding").mapInPandas(_searcher(shared, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -101,8 +113,8 @@ def _by_length(asked: pd.DataFrame, tables: int, probes: int) -> dict[int, tuple
     found = {}
     for size, own in asked.groupby(asked.embedding.map(len)):
         points = np.stack(own.embedding.to_list())
-        hashing = PolytopeTables(size, tables)
-        found[size] = own.vec_id.to_numpy(), points, hashing, hashing.probes(_unit(points), probes)
+        hashing = PolytopeTables(size, tables) if tables else None
+        found[size] = own.vec_id.to_numpy(), points, hashing, hashing and hashing.probes(_unit(points), probes)
     return found
 
 
@@ -121,9 +133,9 @@ def _searcher(shared, k: int):
                 for at in range(0, len(own), _ROWS_AT_ONCE):
                     part = own.iloc[at : at + _ROWS_AT_ONCE]
                     ids, points = part.vec_id.to_numpy(), np.stack(part.embedding.to_list())
-                    codes = hashing.codes(_unit(points))
+                    codes = hashing.codes(_unit(points)) if hashing else []
                     for i, query in enumerate(asked):
-                        met = np.zeros(len(ids), bool)
+                        met = np.full(len(ids), hashing is None)
                         for table, code in enumerate(codes):
                             met |= looked[table, i][code]
                         rows = np.flatnonzero(met & (ids != query))

@@ -31,3 +31,11 @@ def test_recall_ties_and_odd_vectors(spark):
     assert hits >= 0.9 * 250
     assert out[out.query_id == 500].sort_values("rank").vec_id.tolist() == [501, 502, 503, 504, 505]
     assert nearest(vectors.where("false"), F.lit(True)).isEmpty()
+
+
+def test_few_vectors_are_all_found(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=24 if i < 5 else 32).tolist()) for i in range(17)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(vectors, F.lit(True), k=10, tables=1, probes=1).toPandas().groupby("query_id").vec_id.nunique()
+    assert found.to_dict() == {i: 4 if i < 5 else 10 for i in range(17)}
