@@ -23,6 +23,22 @@ WANT = {
 }
 
 
+# Usual notices as they stand in files; the sentences around them are made up.
+PASSAGES = {
+    "BSD-3-Clause": "Copyright (c) 2020\n\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:\n",
+    "MIT": "Soup is served at noon. Released under the MIT License. Guests may bring their own bread and wine to the table.",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n",
+    "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc.,\n",
+    None: "The license of the bar is under the table, and the public may use the general terms of the kitchen.",
+}
+
+
+def test_notices_across_lines_and_inside_paragraphs(spark):
+    rows = [(i, f"{i}/x", text) for i, text in enumerate(PASSAGES.values())]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id int, path string, text string")).collect()
+    assert [r.license for r in sorted(found)] == list(PASSAGES)
+
+
 def test_own_and_inherited(spark):
     rows = [(i, p, t, "clash") for i, (p, t) in enumerate([*FILES.items(), (None, "no path")])]
     files = spark.createDataFrame(rows, "doc_id int, path string, text string, license string")
