@@ -119,14 +119,19 @@ def group_documents(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     """(doc_id, fp, component_id): ``component_id`` is the smallest doc_id reachable over links.
 
     Null and empty texts have fingerprint 0. Rows that repeat a doc_id are
-    rows of one group. A group whose ids are all null has a null component.
+    grouped by their own texts. A group whose ids are all null has a null component.
     """
+    return _grouped(docs, shingle, max_bits).drop("root")
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``group_documents`` and each group's smallest fingerprint, ``root``, which no other group has."""
     hashed = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fp")))
     distinct = cut_lineage(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")))
     roots = components(links(distinct.select("fp"), max_bits))
     rooted = distinct.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return hashed.join(rooted.join(smallest, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return hashed.join(rooted.join(smallest, "root").select("fp", "component_id", "root"), "fp").select("doc_id", "fp", "component_id", "root")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +141,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without near duplicates: of each group, the document with the smallest id stays."""
-    groups = cut_lineage(group_documents(docs, shingle, max_bits))
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-
-    def chosen(ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("doc_id").alias("_kept"))
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
-
-    repeated = kept.where("copies > 1")
-    if repeated.isEmpty():
-        return chosen(kept)
-    return chosen(kept.where("copies = 1")).union(chosen(repeated).dropDuplicates(["doc_id"]))
+    """``docs`` without near duplicates: of each group, the document with the smallest id stays, null ids last."""
+    groups = cut_lineage(_grouped(docs, shingle, max_bits))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_kept"), F.col("first.fp").alias("_kept_fp"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("_kept"))
+    if groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").isEmpty():
+        return docs.join(kept, same_id, "left_semi")
+    # An id alone does not tell these rows apart.
+    marked = docs.withColumn("_fp", fingerprint(F.col("text"), shingle))
+    return marked.join(kept, same_id & (F.col("_fp") == F.col("_kept_fp")), "left_semi").dropDuplicates(["doc_id", "_fp"]).drop("_fp")

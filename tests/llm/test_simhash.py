@@ -49,3 +49,9 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
     assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect()), key=str) == [(3, "a b c d", 2), (7, None, 4), (9, "other words in here", 3)]
     assert simhash.keep_one_of_each(docs.where("false")).isEmpty()
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "soup of the day"), (None, "a table near the window"), (1, "bread and salted butter"), (1, "closed on every monday"), (2, "soup of the day")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect()), key=str) == sorted(rows[1:], key=str)
