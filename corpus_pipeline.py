@@ -19,8 +19,13 @@ LEAST_SHARE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language, passages in others included; texts without a letter or a leading language go."""
+    """Documents in a known language, passages in others included; texts without a letter or a leading language go.
+
+    If no document has a label to learn from, every text with a letter stays.
+    """
     field = language.fit(docs)
+    if not field.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(spark, field, F.col("text")).alias("found"))
     known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SHARE)
     return found.where(known).select("doc.*")

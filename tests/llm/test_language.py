@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brasserie.llm import language
 
 LETTERS = {"aa": "abcde", "bb": "klmno", "cc": "stuvw"}
@@ -36,3 +37,8 @@ def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     found = spark.createDataFrame([("word",)], "text string").select(language.identify(spark, language.fit(empty), F.col("text")).alias("x"))
     assert found.first().x.lang == "und"
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "soup of the day", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
