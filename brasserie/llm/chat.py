@@ -126,14 +126,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations without branches (conv_id, turn, role, text): each turn answers the one before.
 
     Turns with one number are ordered by role and text; repeated rows are
-    turns of their own. A null turn comes first.
+    turns of their own. A null turn comes first. Turns with a null conv_id
+    are one conversation.
     """
+    turns = turns.withColumn("conv_id", F.struct("conv_id"))  # equal in joins even where the id is null
     nth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     texts = turns.select("conv_id", nth.alias("message"), "role", "text")
     lengths = turns.groupBy("conv_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
     numbered = lengths.select("conv_id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("message"))
     links = numbered.select("conv_id", "message", (F.col("message") - 1).alias("parent"), F.lit(0.0).alias("score"))
-    return format_branches(links, texts)
+    return format_branches(links, texts).withColumn("conv_id", F.col("conv_id.conv_id"))
 
 
 def _summary(formatted: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -33,3 +33,10 @@ def test_conversations_with_odd_rows(spark):
     digests = {r.conv_id: r for r in chat.summarize(chat.format_conversations(turns)).collect()}
     assert digests[1].n_turns == 4 and digests[1].loss_chars == 2 and digests[2].loss_chars == 0
     assert chat.format_conversations(turns.where("false")).isEmpty()
+
+
+def test_turns_without_a_conversation_id_stay(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (1, 0, "user", "soup?")], "conv_id long, turn int, role string, text string")
+    found = chat.summarize(chat.format_conversations(turns)).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {None: 2, 1: 1}
