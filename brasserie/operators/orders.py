@@ -98,15 +98,17 @@ def order_totals_remove(
 ) -> tuple[DataFrame, DataFrame]:
     """Totals and lines after deleting the lines whose (order_id, dish_id) is in ``keys``.
 
-    Each removed line subtracts its stored quantity x the current price; a key
-    without lines changes nothing.
+    Each removed line subtracts its stored quantity x the current price. A key
+    without lines changes nothing, and neither does one whose dish is missing
+    from the menu: its price cannot be looked up, so its lines stay.
     """
     key_cols = ["order_id", "dish_id"]
-    removed = order_line.join(keys.select(*key_cols).distinct(), key_cols, "left_semi")
-    deltas = removed.join(_prices(dish), "dish_id", "left").select(
+    known = keys.select(*key_cols).distinct().join(dish.select("dish_id"), "dish_id", "left_semi")
+    removed = order_line.join(known, key_cols, "left_semi")
+    deltas = removed.join(_prices(dish), "dish_id").select(
         "order_id", (-money_product("price", "quantity")).alias("delta")
     )
-    remaining = order_line.join(keys.select(*key_cols).distinct(), key_cols, "left_anti")
+    remaining = order_line.join(known, key_cols, "left_anti")
     return _apply_deltas(_orders(meal_order), deltas), remaining
 
 
@@ -115,7 +117,7 @@ WITH k AS (SELECT DISTINCT order_id, dish_id FROM line_change WHERE sign = -1),
 p AS (
   SELECT l.order_id, -(d.price * l.quantity) AS delta
   FROM order_line l JOIN k ON l.order_id = k.order_id AND l.dish_id = k.dish_id
-  LEFT JOIN dish d ON l.dish_id = d.dish_id),
+  JOIN dish d ON l.dish_id = d.dish_id),
 g AS (SELECT order_id, CASE WHEN COUNT(*) = COUNT(delta) THEN SUM(delta) END AS delta FROM p GROUP BY order_id),
 o AS (SELECT DISTINCT order_id, ordered_at, total FROM meal_order)
 SELECT o.order_id, o.ordered_at,
@@ -154,8 +156,9 @@ def apply_line_changes(
     any insert the key holds a line and after any delete it holds none,
     applied or not, so a change applies exactly when its kind differs from
     the previous eligible change of its key (or, for the first one, from
-    whether the stored lines hold the key). Inserts must also name a known
-    order and dish and a quantity of at least 1 (NULL passes).
+    whether the stored lines hold the key). Every change must name a dish on
+    the menu, or its price cannot be looked up; inserts must also name a known
+    order and a quantity of at least 1 (NULL passes).
 
     "Previous change of the key" is found with :func:`latest_before` over
     dense feed positions, so a key carrying a large share of the feed is
@@ -186,7 +189,7 @@ def apply_line_changes(
     is_insert = F.col("sign") == 1
     static_reason = (
         F.when(is_insert & F.col("order_known").isNull(), F.lit("unknown_order"))
-        .when(is_insert & F.col("dish_known").isNull(), F.lit("unknown_dish"))
+        .when(F.col("dish_known").isNull(), F.lit("unknown_dish"))
         .when(is_insert & (F.col("quantity") < 1), F.lit("bad_quantity"))
         .when(~F.col("sign").isin(1, -1), F.lit("bad_sign"))
     )

@@ -83,17 +83,24 @@ def _sorted_reasons(flags: list[tuple[str, Column]]) -> Column:
     return F.array_sort(F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]), lambda x: x.isNotNull()))
 
 
-def assignment_intake(table_assignment: DataFrame, reservation: DataFrame, dining_table: DataFrame) -> DataFrame:
+def assignment_intake(
+    table_assignment: DataFrame, reservation: DataFrame, dining_table: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
     """Validate new table assignments after setting each start from its booking.
 
     One row per distinct input row, with ``accepted`` and the sorted
-    ``reasons`` it was rejected for. Overlaps between bookings of one table
-    are not checked (see :func:`double_booked_tables`).
+    ``reasons`` it was rejected for. A booking and table that ``stored``, the
+    assignments accepted before, already pairs are a duplicate key, too.
+    Overlaps between bookings of one table are not checked (see
+    :func:`double_booked_tables`).
     """
     batch = table_assignment.distinct()
     started = with_booking_start(batch, reservation)
     tables = dining_table.select("table_id", F.lit(True).alias("table_known")).distinct()
-    keys = batch.groupBy("reservation_id", "table_id").agg(F.count(F.lit(1)).alias("key_rows"))
+    named = batch.select("reservation_id", "table_id", F.lit(1).alias("new"))
+    if stored is not None:
+        named = named.unionByName(stored.select("reservation_id", "table_id", F.lit(0).alias("new")))
+    keys = named.groupBy("reservation_id", "table_id").agg(F.count(F.lit(1)).alias("key_rows"), F.max("new").alias("new")).where("new = 1")
     checked = started.join(tables, "table_id", "left").join(
         keys,
         (started["reservation_id"] == keys["reservation_id"]) & started["table_id"].eqNullSafe(keys["table_id"]),

@@ -158,7 +158,8 @@ def _judge_children(table: str, rows: DataFrame, parents: dict[str, DataFrame])
             flags.append((f"unknown_{column}", F.col(f"has_{column}").isNull()))
     if table == "order_line":
         key = list(PRIMARY_KEYS[table])
-        rows = rows.join(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("same_key")), key)
+        # Lines without an order or a dish match no key here; they stay and are rejected as unknown.
+        rows = rows.join(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("same_key")), key, "left")
         flags.append(("repeated_dish", F.col("same_key") > 1))
     return rows.select(*columns, sorted_reasons(flags).alias("reasons"))
 

@@ -77,8 +77,9 @@ def run_assignment_intake(
     """Validate new assignments and commit them to the store, accepted with their new starts or rejected with reasons.
 
     Assignments that the store already holds, told by booking, table and end,
-    are skipped, so a rerun adds nothing. Returns the outcome of every row of
-    ``new_assignments``.
+    are skipped, so a rerun adds nothing. A booking and table paired in the
+    store are not accepted again with another end. Returns the outcome of
+    every row of ``new_assignments``.
     """
     spark = new_assignments.sparkSession
     schema = T.StructType([*TABLE_ASSIGNMENT.fields, *_OUTCOME])
@@ -89,7 +90,8 @@ def run_assignment_intake(
         return rows.join(others, [rows[c].eqNullSafe(others[f"_{c}"]) for c in same], how)
 
     taken = read_committed(spark, store_path, schema).drop("committed_at")
-    result = seating.assignment_intake(matching(new_assignments, taken, "left_anti"), reservation, dining_table)
+    new = matching(new_assignments, taken, "left_anti")
+    result = seating.assignment_intake(new, reservation, dining_table, taken.where("accepted"))
     commit_batch(result, store_path, uuid.uuid4().hex)
     return matching(read_committed(spark, store_path, schema).drop("committed_at"), new_assignments, "left_semi")
 

@@ -47,7 +47,7 @@ def replay_changes(changes, lines, meal_orders, dishes):
             if c["order_id"] in totals and c["dish_id"] in prices and (q is None or q >= 1) and not held[key]:
                 held[key] = [q]
                 add(c["order_id"], None if q is None or price is None else price * q)
-        elif c["sign"] == -1 and held[key]:
+        elif c["sign"] == -1 and c["dish_id"] in prices and held[key]:
             for q in held[key]:
                 add(c["order_id"], None if q is None or price is None else -price * q)
             held[key] = []
@@ -87,7 +87,7 @@ def test_change_feed_tricky_sequences(spark):
     meal_orders = [{"order_id": o, "ordered_at": when, "total": Decimal(t) if t else None}
                    for o, t in [(10, "10.00"), (11, "0.00"), (12, None), (13, "5.00")]]
     lines = [{"order_id": o, "dish_id": d, "quantity": q}
-             for o, d, q in [(10, 1, 2), (10, 1, 3), (11, 2, 1), (13, 1, None), (14, 1, 4)]]
+             for o, d, q in [(10, 1, 2), (10, 1, 3), (11, 2, 1), (13, 1, None), (14, 1, 4), (11, 98, 2)]]
     seq = [
         (1, 10, 1, 9, 1),  # insert where lines exist: ignored
         (2, 10, 1, 0, -1),  # delete both stored lines (2 and 3 portions)
@@ -102,6 +102,7 @@ def test_change_feed_tricky_sequences(spark):
         (11, 12, 1, 1, 1),  # order with a NULL total stays NULL
         (12, 13, 1, 1, -1),  # deleting a line with a NULL quantity poisons
         (13, 13, 3, 1, 1),  # dish without a price poisons
+        (14, 11, 98, 2, -1),  # a line of a dish that left the menu stays
         (4, 10, 1, 6, 1),  # redelivered copy of change 4
     ]
     changes = [{"change_seq": s, "changed_at": when, "order_id": o, "dish_id": d, "quantity": q, "sign": g}

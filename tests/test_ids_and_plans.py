@@ -48,6 +48,17 @@ def test_every_part_is_checked(spark, scratch):
         load_table(spark, scratch, "dining_table")
 
 
+def test_checking_many_parts_takes_no_more_jobs_than_checking_few(spark, scratch):
+    def jobs_to_load(folder, parts):
+        spark.range(60).selectExpr("id AS table_id", "cast(2 AS int) AS seats").repartition(parts).write.parquet(f"{folder}/dining_table.parquet")
+        spark.sparkContext.setJobGroup(folder, folder)
+        assert load_table(spark, folder, "dining_table").columns == ["table_id", "seats"]
+        spark.sparkContext.setJobGroup("rest", "rest")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    assert jobs_to_load(f"{scratch}/many", 40) == jobs_to_load(f"{scratch}/few", 2) <= 5
+
+
 def test_change_feed_starts_from_its_own_snapshot(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     jobs.run_line_changes(t.line_change, t.order_line, t.meal_order, t.dish, f"{scratch}/first")

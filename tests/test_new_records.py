@@ -7,6 +7,7 @@ import pytest
 from brasserie.plans import intake
 from brasserie.schema import STORED_TABLES
 from brasserie.sources import Tables
+from tests.restaurant import frames, restaurant_rows
 
 
 @pytest.fixture()
@@ -54,3 +55,15 @@ def test_orders_keep_their_children_after_a_broken_run(spark, tables, scratch, m
         kept = rows.where("size(reasons) = 0")
         assert kept.count() == orders.agg({name: "sum"}).first()[0]
         assert all(r.order_id == new_ids[r.sent_order_id] for r in kept.collect())
+
+
+def test_lines_without_a_dish_or_an_order_reach_the_quarantine(spark, scratch):
+    rows = restaurant_rows()
+    order = rows["meal_order"][0][0]
+    rows["order_line"] = [(order, 1, 2), (order, None, 1), (None, 1, 1), (None, None, 3)]
+    taken = {r.order_id: r for r in intake.run_order_intake(frames(spark, rows), scratch).collect()}
+    assert (taken[order].lines, taken[order].rejected) == (1, 1)
+    lines = intake.order_children(spark, scratch, "order_line").where("size(reasons) > 0").collect()
+    assert sorted((r.sent_order_id or 0, r.dish_id or 0, tuple(r.reasons)) for r in lines) == [
+        (0, 0, ("unknown_dish_id", "unknown_order_id")), (0, 1, ("unknown_order_id",)), (order, 0, ("unknown_dish_id",))
+    ]

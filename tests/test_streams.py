@@ -18,7 +18,7 @@ from brasserie.streaming.booking_intake import run_booking_intake_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
 from brasserie.streaming.order_totals import run_order_totals_stream
 from brasserie.operators.reports import dish_popularity
-from tests.restaurant import frame
+from tests.restaurant import at, frame, frames
 
 
 def _land(source: str, key: str, folder: str, parts: int) -> list[str]:
@@ -144,6 +144,14 @@ def test_assignment_intake_rerun_appends_nothing(spark, small_dir, scratch):
     assert run().count() == before > 0
 
 
+def test_a_stored_booking_and_table_are_not_taken_again(spark, scratch):
+    t = frames(spark)
+    send = lambda *rows: jobs.run_assignment_intake(frame(spark, "table_assignment", rows), t["reservation"], t["dining_table"], scratch).collect()
+    assert [r.reasons for r in send((1, 1, None, at("05-04", "13:00")))] == [[]]
+    later = send((1, 1, None, at("05-04", "14:00")), (1, 2, None, at("05-04", "14:00")))
+    assert {r.table_id: r.reasons for r in later} == {1: ["duplicate_key"], 2: []}
+
+
 def test_a_broken_off_batch_is_replaced(spark, scratch):
     rows = spark.createDataFrame([(1,), (2,)], "n int")
     rows.where("n = 2").write.parquet(f"{scratch}/rows/attempt=broken")  # written, but never committed
