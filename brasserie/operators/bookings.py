@@ -42,12 +42,13 @@ def sorted_reasons(flags: list[tuple[str, Column]]) -> Column:
     return F.array_sort(F.filter(named, lambda x: x.isNotNull()))
 
 
-def parse_booking_records(raw: DataFrame) -> DataFrame:
+def parse_booking_records(raw: DataFrame, *also: str) -> DataFrame:
     """Typed values of raw booking records, with flags for text that does not parse.
 
     Empty text is missing. The party size may carry outer blanks; the time
     must be written exactly as dd-MM-yyyy HH:mm. Names and sectors are kept
     as sent. A supplied booking id is dropped: ids are always assigned.
+    Columns named in ``also`` come along unchanged.
     """
     size_text = blank_to_null(F.col("party_size"))
     time_text = blank_to_null(F.col("reserved_at"))
@@ -61,6 +62,7 @@ def parse_booking_records(raw: DataFrame) -> DataFrame:
         blank_to_null(F.col("sector")).alias("sector"),
         (size_text.isNotNull() & party.isNull()).alias("bad_party_size"),
         (time_text.isNotNull() & when.isNull()).alias("bad_time"),
+        *also,
     )
 
 
