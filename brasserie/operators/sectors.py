@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasserie.functions import money_product
+from brasserie.functions import hour_text, money_product
 
 
 def _order_sectors(reservation: DataFrame, reservation_order: DataFrame) -> DataFrame:
@@ -164,3 +164,50 @@ JOIN order_line l ON o.order_id = l.order_id
 JOIN dish d ON l.dish_id = d.dish_id
 GROUP BY 1
 """
+
+
+CUBE_DIMENSIONS = ("sector", "month", "category", "hour")
+
+
+def takings_cube(
+    reservation: DataFrame,
+    reservation_order: DataFrame,
+    meal_order: DataFrame,
+    order_line: DataFrame,
+    dish: DataFrame,
+) -> DataFrame:
+    """Order lines and takings at current prices for every combination of sector, month, category and hour.
+
+    ``level`` names the dimensions a row is split by; the others are NULL, and
+    the grand total has an empty level. Lines are read once and summed at the
+    finest level, and all subtotals come from these sums.
+    """
+    linked = _order_sectors(reservation, reservation_order).join(meal_order.select("order_id", "ordered_at"), "order_id")
+    lines = linked.join(order_line.select("order_id", "dish_id", "quantity"), "order_id")
+    finest = (
+        lines.join(dish.select("dish_id", "category", "price"), "dish_id")
+        .groupBy("sector", F.trunc(F.to_date("ordered_at"), "month").alias("month"), "category", hour_text("ordered_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(money_product("price", "quantity")).alias("amount"))
+    )
+    split_by = F.concat_ws(",", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS))
+    return finest.cube(*CUBE_DIMENSIONS).agg(
+        split_by.alias("level"),
+        F.sum("lines").alias("order_lines"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+    ).select("level", *CUBE_DIMENSIONS, "order_lines", "revenue")
+
+
+TAKINGS_CUBE_SQL = """
+WITH c AS (
+  SELECT r.sector, CAST(date_trunc('month', o.ordered_at) AS DATE) AS month, d.category,
+         strftime(o.ordered_at, '%H') AS hour, d.price * l.quantity AS amount
+  FROM reservation r
+  JOIN reservation_order ro ON r.reservation_id = ro.reservation_id
+  JOIN meal_order o ON ro.order_id = o.order_id
+  JOIN order_line l ON o.order_id = l.order_id
+  JOIN dish d ON l.dish_id = d.dish_id)
+SELECT concat_ws(',', CASE WHEN GROUPING(sector) = 0 THEN 'sector' END, CASE WHEN GROUPING(month) = 0 THEN 'month' END,
+                 CASE WHEN GROUPING(category) = 0 THEN 'category' END, CASE WHEN GROUPING(hour) = 0 THEN 'hour' END) AS level,
+       sector, month, category, hour, COUNT(*) AS order_lines, CAST(SUM(amount) AS DECIMAL(38,2)) AS revenue
+FROM c GROUP BY CUBE (sector, month, category, hour)
+"""

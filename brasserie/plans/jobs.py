@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from brasserie.operators import bookings, orders, quality, seating
 from brasserie.operators.access import entitled_rows
 from brasserie.operators.ids import next_id_base
+from brasserie.operators.guests import daily_guest_summaries, guests_by_period
 from brasserie.operators.placement import seat_bookings
+from brasserie.operators.reseating import reseat_tables
 from brasserie.schema import FOREIGN_KEYS, MEAL_ORDER, PRIMARY_KEYS, RESERVATION, STORED_TABLES, TABLE_ASSIGNMENT, TEXT_WIDTHS
 from brasserie.sources.sinks import commit_batch, cut_lineage, read_committed, write_snapshot
 from brasserie.sources.tables import table_path
@@ -111,6 +113,21 @@ def run_seat_bookings(
     return seated
 
 
+def run_reseat_tables(table_assignment: DataFrame, dining_table: DataFrame, out_dir: str) -> DataFrame:
+    """Write the assignments with no table held twice, and those left without a table. Returns every one with its old and new table."""
+    reseated = cut_lineage(reseat_tables(table_assignment, dining_table))
+    seated = reseated.where("new_table_id IS NOT NULL").drop("table_id").withColumnRenamed("new_table_id", "table_id")
+    write_snapshot(seated.select(*[f.name for f in TABLE_ASSIGNMENT.fields]), table_path(out_dir, "table_assignment"))
+    write_snapshot(reseated.where("new_table_id IS NULL").drop("new_table_id"), f"{out_dir}/without_table")
+    return reseated
+
+
+def run_guests_by_period(reservation: DataFrame, out_dir: str) -> DataFrame:
+    """Write one summary of guest names for each day, and count the guests of every period from those."""
+    write_snapshot(daily_guest_summaries(reservation), f"{out_dir}/daily_guests")
+    return guests_by_period(reservation.sparkSession.read.parquet(f"{out_dir}/daily_guests"))
+
+
 def run_update_reservations(
     reservation: DataFrame, condition: Column, changes: dict[str, Column], snapshot_path: str, rejected_path: str
 ) -> DataFrame:

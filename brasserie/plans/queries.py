@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasserie.operators import bookings, demand, ids, orders, quality, reports, seating, sectors, utilisation
+from brasserie.operators import bookings, demand, guests, ids, orders, quality, reports, seating, sectors, utilisation
 from brasserie.plans import intake, jobs
 from brasserie.plans.views import publish_views as register_views
 from brasserie.plans.views import view_row_counts
@@ -23,7 +23,9 @@ from brasserie.schema import STORED_TABLES
 from brasserie.sources.sinks import new_run_dir
 from brasserie.sources.tables import Tables, load_table, table_path
 from brasserie.streaming.booking_intake import run_booking_intake_stream
+from brasserie.streaming.booking_waitlist import run_booking_waitlist_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
+from brasserie.streaming.hourly_order_flow import run_hourly_order_flow
 from brasserie.streaming.order_totals import run_order_totals_stream
 
 
@@ -459,3 +461,37 @@ def dish_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return utilisation.table_utilisation(t.dining_table, t.table_assignment)
+
+
+# ---------------------------------------------------------------- guests and seats
+
+
+def booking_waitlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    feed, out = table_path(data_dir, "booking_intake"), new_run_dir(spark, "booking_waitlist")
+    return run_booking_waitlist_stream(spark, feed, t.table_assignment, t.dining_table, out)
+
+
+def reseat_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return jobs.run_reseat_tables(t.table_assignment, t.dining_table, new_run_dir(spark, "reseat_tables"))
+
+
+def guest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_spellings(Tables(spark, data_dir).reservation)
+
+
+def guests_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_guests_by_period(Tables(spark, data_dir).reservation, new_run_dir(spark, "guests_by_period"))
+
+
+# ---------------------------------------------------------------- takings
+
+
+def takings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sectors.takings_cube(t.reservation, t.reservation_order, t.meal_order, t.order_line, t.dish)
+
+
+def hourly_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_hourly_order_flow(spark, table_path(data_dir, "line_change"), new_run_dir(spark, "hourly_order_flow"))

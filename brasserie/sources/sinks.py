@@ -66,13 +66,14 @@ def commit_batch(df: DataFrame, path: str, batch: str) -> None:
 def read_committed(spark: SparkSession, path: str, schema: T.StructType, batch: str | None = None) -> DataFrame:
     """Rows of all committed batches, or of one, with ``committed_at`` to tell later batches from earlier ones."""
     typed = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
+    commits, folders = _commits(spark, path), [f"{path}/rows"]
+    if batch is not None:  # only its own folder is listed and read
+        commits = commits.where(F.col("batch") == batch)
+        folders = [f"{path}/rows/attempt={r.attempt}" for r in commits.select("attempt").collect()]
     try:
-        rows = spark.read.schema(typed).parquet(f"{path}/rows")
+        rows = spark.read.schema(typed).option("basePath", f"{path}/rows").parquet(*folders) if folders else spark.createDataFrame([], typed)
     except AnalysisException:
         rows = spark.createDataFrame([], typed)
-    commits = _commits(spark, path)
-    if batch is not None:
-        commits = commits.where(F.col("batch") == batch)
     return rows.join(commits.select("attempt", "committed_at"), "attempt").drop("attempt")
 
 

@@ -19,6 +19,7 @@ from brasserie.plans import intake
 from brasserie.plans import queries as q
 from brasserie.sources import tables
 from brasserie.streaming import dish_popularity as stream_dishes
+from brasserie.streaming import hourly_order_flow
 from brasserie.streaming import order_totals as stream_totals
 
 TABLES = [
@@ -98,6 +99,8 @@ CASES = {
     "order_intake": (q.order_intake, intake.ORDER_INTAKE_SQL),
     "dish_pairs": (q.dish_pairs, demand.DISH_PAIRS_SQL),
     "table_utilisation": (q.table_utilisation, utilisation.TABLE_UTILISATION_SQL),
+    "takings_cube": (q.takings_cube, sectors.TAKINGS_CUBE_SQL),
+    "hourly_order_flow": (q.hourly_order_flow, hourly_order_flow.HOURLY_ORDER_FLOW_SQL),
 }
 
 

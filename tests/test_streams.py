@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -16,6 +17,7 @@ from brasserie.sources import Tables
 from brasserie.sources.sinks import commit_batch, read_committed
 from brasserie.streaming.booking_intake import run_booking_intake_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
+from brasserie.streaming.hourly_order_flow import CLOSED, CORRECTION, flow, run_hourly_order_flow
 from brasserie.streaming.order_totals import run_order_totals_stream
 from brasserie.operators.reports import dish_popularity
 from tests.restaurant import at, frame, frames
@@ -152,6 +154,23 @@ def test_a_stored_booking_and_table_are_not_taken_again(spark, scratch):
     assert {r.table_id: r.reasons for r in later} == {1: ["duplicate_key"], 2: []}
 
 
+def test_closed_hours_never_change(spark, small_dir, scratch):
+    files, feed = _staged(scratch, f"{small_dir}/line_change.parquet", "change_seq", 4)
+    late, *files = files
+    again = shutil.copy(files[0], f"{scratch}/again.parquet")
+    published = {}
+    for path in (*files, again, late):  # one file comes twice, and the oldest changes last
+        _move_in(path, feed)
+        rows = run_hourly_order_flow(spark, feed, f"{scratch}/out", max_files_per_trigger=1).collect()
+        closed = flow(spark, f"{scratch}/out", CLOSED).drop("committed_at").collect()
+        now = {r.hour: tuple(r) for r in closed}
+        assert len(closed) == len(now) and published.items() <= now.items()
+        published = now
+    assert published and flow(spark, f"{scratch}/out", CORRECTION).count() > 0
+    at_once = run_hourly_order_flow(spark, f"{small_dir}/line_change.parquet", f"{scratch}/once").collect()
+    assert sorted(rows) == sorted(at_once)
+
+
 def test_a_broken_off_batch_is_replaced(spark, scratch):
     rows = spark.createDataFrame([(1,), (2,)], "n int")
     rows.where("n = 2").write.parquet(f"{scratch}/rows/attempt=broken")  # written, but never committed
