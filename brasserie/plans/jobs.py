@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from brasserie.operators import bookings, orders, quality, seating
 from brasserie.operators.access import entitled_rows
 from brasserie.operators.ids import next_id_base
+from brasserie.operators.key_discovery import distinct_rows, find_keys, rows_breaking
 from brasserie.operators.guests import daily_guest_summaries, guests_by_period
 from brasserie.operators.placement import seat_bookings
 from brasserie.operators.reseating import reseat_tables
@@ -128,6 +129,19 @@ def run_guests_by_period(reservation: DataFrame, out_dir: str) -> DataFrame:
     return guests_by_period(reservation.sparkSession.read.parquet(f"{out_dir}/daily_guests"))
 
 
+def run_key_discovery(tables: dict[str, DataFrame], out_dir: str, near: float = 0.01) -> DataFrame:
+    """Keys and near-keys of every table; the rows that break a near-key are written under its table and columns."""
+    found = []
+    for name, table in tables.items():
+        rows = distinct_rows(table)
+        for key in find_keys(rows, near):
+            found.append((name, ",".join(key.columns), key.rows, key.exceptions))
+            if key.exceptions:
+                write_snapshot(rows_breaking(rows, key.columns), f"{out_dir}/{name}/{'-'.join(key.columns)}")
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(found, "table_name string, column_set string, row_count long, exceptions long")
+
+
 def run_update_reservations(
     reservation: DataFrame, condition: Column, changes: dict[str, Column], snapshot_path: str, rejected_path: str
 ) -> DataFrame:

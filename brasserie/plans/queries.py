@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasserie.operators import bookings, demand, guests, ids, orders, quality, reports, seating, sectors, utilisation
+from brasserie.operators import bookings, demand, guests, ids, orders, quality, receipts, reports, seating, sectors, utilisation
 from brasserie.plans import intake, jobs
 from brasserie.plans.views import publish_views as register_views
 from brasserie.plans.views import view_row_counts
@@ -493,5 +493,16 @@ def takings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.takings_cube(t.reservation, t.reservation_order, t.meal_order, t.order_line, t.dish)
 
 
+def booking_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return receipts.booking_receipts(
+        t.reservation, t.reservation_order, t.meal_order, t.order_line, t.dish, t.order_service, t.table_assignment
+    )
+
+
+def discovered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_key_discovery(_stored(Tables(spark, data_dir)), new_run_dir(spark, "discovered_keys"))
+
+
 def hourly_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hourly_order_flow(spark, table_path(data_dir, "line_change"), new_run_dir(spark, "hourly_order_flow"))
