@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasserie.llm.search import words
+from brasserie.sources.sinks import cut_lineage
 
 _BITS = 22
 _GRAM = 5
@@ -57,13 +58,6 @@ class Texts:
         self.rows = np.repeat(np.arange(self.n), [len(f) for f in features])
         self.features = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
 
-    def only(self, place: np.ndarray) -> Texts:
-        """With features renumbered by ``place``; those at -1 are dropped."""
-        kept = Texts([])
-        at = place[self.features]
-        kept.n, kept.rows, kept.features = self.n, self.rows[at >= 0], at[at >= 0]
-        return kept
-
     def logits(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.bincount(self.rows, weights[self.features], self.n) + bias
 
@@ -76,15 +70,6 @@ def _likely(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def significant(toxic: Texts, mixed: Texts, least: float = 4.0, most: int = 4096) -> np.ndarray:
-    """Features that toxic texts have more often than the mixture, by at least ``least`` standard deviations."""
-    seen, base = (np.bincount(t.features, minlength=1 << _BITS) for t in (toxic, mixed))
-    rate = base / max(mixed.n, 1)
-    z = (seen - toxic.n * rate) / np.sqrt(toxic.n * rate * (1 - rate) + 1)
-    best = np.argsort(-z, kind="stable")[:most]
-    return best[z[best] >= least]
-
-
 def fit_weights(toxic: Texts, mixed: Texts, size: int, prior: float, steps: int = 200) -> np.ndarray:
     """Weights of ``size`` features and a bias that minimise the non-negative risk, by Adam over all texts at once."""
     w, mean, square = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
@@ -99,17 +84,26 @@ def fit_weights(toxic: Texts, mixed: Texts, size: int, prior: float, steps: int
     return w
 
 
-def _features(docs: DataFrame) -> Texts:
-    """Features of the different texts of a sample."""
+def _features(chosen: set[int] | None = None):
+    """Column function: hashed features of a text, all or only the chosen ones."""
 
     @F.pandas_udf("array<int>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = Features()
+        known = Features(chosen)
         for batch in batches:
             yield pd.Series([np.fromiter(known.of(text), np.int32) for text in batch])
 
-    texts = docs.select(F.col("text").cast("binary").alias("text")).distinct()
-    return Texts([np.asarray(f) for f in texts.select(found("text").alias("f")).toPandas().f])
+    return found
+
+
+def significant(texts: DataFrame, least: float = 4.0, most: int = 4096) -> list[int]:
+    """Features that toxic texts have more often than the mixture, by at least ``least`` standard deviations."""
+    n = texts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("mixed")).first()
+    found = texts.select("toxic", F.explode(_features()("text")).alias("feature"))
+    seen = found.groupBy("feature").agg(F.count_if("toxic").alias("toxic"), (F.count_if(~F.col("toxic")) / max(n.mixed, 1)).alias("rate"))
+    due = n.toxic * F.col("rate")
+    z = (F.col("toxic") - due) / F.sqrt(due * (1 - F.col("rate")) + 1)
+    return sorted(r.feature for r in seen.where(z >= least).orderBy(z.desc(), "feature").limit(most).select("feature").collect())
 
 
 def _thinned(df: DataFrame, by: str, rows: int, most: int) -> DataFrame:
@@ -125,15 +119,17 @@ def fit(docs: DataFrame, toxic_ids: DataFrame, prior: float, most_toxic: int = 4
     from about ``most_toxic`` and ``most_mixed`` texts, however many there are.
     """
     some = _thinned(toxic_ids.distinct(), "doc_id", toxic_ids.distinct().count(), most_toxic)
-    toxic = _features(docs.join(F.broadcast(some), "doc_id"))  # about most_toxic ids
-    mixed = _features(_thinned(docs, "text", docs.count(), most_mixed))
+    toxic = docs.join(F.broadcast(some), "doc_id")  # about most_toxic ids
+    mixed = _thinned(docs, "text", docs.count(), most_mixed)
+    texts = [df.select(F.col("text").cast("binary").alias("text"), F.lit(t).alias("toxic")).distinct() for df, t in ((toxic, True), (mixed, False))]
+    sample = cut_lineage(texts[0].unionByName(texts[1]))
+    chosen = significant(sample)
+    rows = sample.select("toxic", _features(set(chosen))("text").alias("features")).toPandas()
+    toxic, mixed = (Texts([np.searchsorted(chosen, f) for f in rows.features[rows.toxic == t]]) for t in (True, False))
     if not toxic.n or not mixed.n:
         return {}, -np.inf
-    chosen = significant(toxic, mixed)
-    place = np.full(1 << _BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-    weights = fit_weights(toxic.only(place), mixed.only(place), len(chosen), prior)
-    return dict(zip(chosen.tolist(), weights.tolist())), float(weights[-1])
+    weights = fit_weights(toxic, mixed, len(chosen), prior)
+    return dict(zip(chosen, weights.tolist())), float(weights[-1])
 
 
 def toxicity(spark: SparkSession, model: tuple[dict[int, float], float], text: Column) -> Column:
