@@ -22,6 +22,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from brasserie.sources.sinks import cut_lineage
 _ENDS = b".,;:!?\x0b\x0c\r"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_ENDS))
 _BLANK, _END = 0, 1
-_TEXT_AT_ONCE = 4_000_000
+_TEXT_AT_ONCE = 2_000_000
 _BITS = 26
 _BUCKET = 1 << 15  # bits in a row of Spark's bitmap functions
 _TOTAL = ""  # stands for all words of a language, as no word is empty
@@ -130,34 +131,42 @@ class PhraseTrie:
                     for p, t in leaf.items():
                         branch.setdefault(p[0], {})[p[1:]] = t
 
-    def _leaves(self, node: dict, path: tuple) -> Iterator[tuple[tuple, int]]:
-        for key, below in node.items():
-            if type(node) is _Branch:
-                yield from self._leaves(below, (*path, key))
-            else:
-                yield (*path, *key), below
-
-    def spill(self, keep: int) -> Iterator[tuple[list[bytes], list[int]]]:
-        """Largest subtrees as sorted runs, until at most ``keep`` phrases are left."""
-        subtrees = {w: list(self._leaves(node, (w,))) for w, node in self.root.items()} if self.held > keep else {}
-        names, phrases, counts = self.ids.words, [], []
-        for word in sorted(subtrees, key=lambda w: -len(subtrees[w])):
+    def _size(self, node: dict) -> int:
+        return sum(map(self._size, node.values())) if type(node) is _Branch else len(node)
+
+    def _leaves(self, node: dict, path: tuple) -> Iterator[tuple[tuple, dict]]:
+        if type(node) is _Branch:
+            for word, below in node.items():
+                yield from self._leaves(below, (*path, word))
+        else:
+            yield path, node
+
+    def _run(self, paths: list[int], counts: list[int]) -> tuple[pa.Array, pa.Array]:
+        """Phrases in byte order with their counts; ``paths`` has the word ids of one after the other."""
+        names = pa.array(self.ids.words, pa.binary())
+        ids = np.array(paths, np.int64).reshape(-1, self.size)
+        phrases = pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in ids.T), b" ")
+        order = pc.sort_indices(phrases)
+        return phrases.take(order), pa.array(counts, pa.int64()).take(order)
+
+    def spill(self, keep: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+        """The largest subtrees as a sorted run, until at most ``keep`` phrases are left."""
+        paths, counts = [], []
+        sizes = {w: self._size(node) for w, node in self.root.items()} if self.held > keep else {}
+        for word in sorted(sizes, key=sizes.get, reverse=True):
             if self.held <= keep:
                 break
-            leaves = subtrees.pop(word)
-            del self.root[word]
-            self.held -= len(leaves)
-            run = sorted((b" ".join([names[i] for i in path]), n) for path, n in leaves)
-            phrases += [p for p, _ in run]
-            counts += [n for _, n in run]
-            if len(phrases) > 50_000:
-                yield phrases, counts
-                phrases, counts = [], []
+            self.held -= sizes[word]
+            for path, leaf in self._leaves(self.root.pop(word), (word,)):
+                for rest in leaf:
+                    paths += path
+                    paths += rest
+                counts += leaf.values()
+        yield self._run(paths, counts)
         if not keep:
             if self.size == 1 and self.words:
-                phrases, counts = [*phrases, _TOTAL.encode()], [*counts, self.words]
+                yield pa.array([_TOTAL.encode()], pa.binary()), pa.array([self.words], pa.int64())
             self.clear()
-        yield phrases, counts
 
 
 def _count_size(docs: DataFrame, size: int, likely, limit: int) -> DataFrame:
@@ -169,7 +178,7 @@ def _count_size(docs: DataFrame, size: int, likely, limit: int) -> DataFrame:
 
         def rows(language: str, keep: int) -> Iterator[pa.RecordBatch]:
             for phrases, n in tries[language].spill(keep):
-                yield pa.record_batch([pa.array([language] * len(n), pa.string()), pa.array(phrases, pa.binary()), pa.array(n, pa.int64())], schema)
+                yield pa.record_batch([pa.repeat(language, len(n)), phrases, n], schema)
 
         def take(language: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
             if language not in tries:
@@ -220,7 +229,7 @@ def _bit_table(counts: DataFrame) -> bytes:
     return table.tobytes()
 
 
-def count_phrases(docs: DataFrame, most_words: int, least: int, limit: int = 1_000_000) -> DataFrame:
+def count_phrases(docs: DataFrame, most_words: int, least: int, limit: int = 600_000) -> DataFrame:
     """Exact counts of all phrases of up to ``most_words`` words that occur at least ``least`` times in their language.
 
     ``docs`` has lang and text. Returns lang, phrase, size and n; the phrase

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 
@@ -60,11 +59,11 @@ def test_spilling_and_bursting_lose_nothing(rows):
     trie, got = p.PhraseTrie("en", 3, full=2), Counter()
     for i, text in enumerate(texts):
         trie.add([text])
-        for names, counts in trie.spill(trie.held // 2 if i % 3 else 0):
-            assert all(a < b for a, b in pairwise(names) if a.split()[0] == b.split()[0])
-            got.update(dict(zip(names, counts)))
-    for names, counts in trie.spill(0):
-        got.update(dict(zip(names, counts)))
+        runs = list(trie.spill(trie.held // 2 if i % 3 else 0)) + list(trie.spill(0) if i == len(texts) - 1 else [])
+        for names, counts in runs:
+            names = names.to_pylist()
+            assert names == sorted(set(names))
+            got.update(dict(zip(names, counts.to_pylist())))
     want, _ = plain_counts([("en", t.decode()) for t in texts], 3)
     assert got == {" ".join(w).encode(): n for (_, w), n in want.items() if len(w) == 3}
 
