@@ -29,6 +29,7 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _CARRIED = 60_000
 _WORDS_AT_ONCE = 400_000
 _TOKENS_A_COPY = 1_000_000
+_MEANS = 16  # tasks that average the copies before the driver does
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -39,22 +40,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return written.groupBy(lower.alias("word")).agg(F.sum("n").alias("n"))
 
 
-def fit(model: RecurrentModel, training: DataFrame, ids: dict[bytes, int], tokens: int, rounds: int = 3) -> RecurrentModel:
+def fit(model: RecurrentModel, training: DataFrame, ids: dict[bytes, int], tokens: int, rounds: int = 3, lanes: int = 512) -> RecurrentModel:
     """The model fitted to all texts of ``training``, which have ``tokens`` tokens; ``ids`` has the network's words.
 
     Each round takes another share of the texts. Every task fits its own copy
     of the model to all its texts of that share; the next round starts from
-    the mean of the copies, weighted by their tokens. A small corpus is read
-    by fewer tasks, in narrower steps and several times over, so that each
-    copy takes enough steps.
+    the mean of the copies, weighted by their tokens. Every text is read once,
+    and each step takes in ``lanes`` texts side by side, whatever the size of
+    the corpus; a larger one is read by more tasks of about the same size.
     """
     context = training.sparkSession.sparkContext
     words = context.broadcast(ids)
     other = len(model.inputs) - 1
-    lanes = min(max(tokens // 10_000, 8), 512)
-    passes = min(max(1_000_000 // max(tokens, 1), 1), 8)
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
-    means = min(math.isqrt(tokens // _TOKENS_A_COPY) + 1, 64)
 
     def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, seen = 0.0, 0
@@ -81,12 +79,12 @@ def fit(model: RecurrentModel, training: DataFrame, ids: dict[bytes, int], token
                     yield np.array(held)
 
             own = start.value.unpacked(start.value.packed())
-            if n := train(own, blocks(), passes, lanes, rate=rate):
+            if n := train(own, blocks(), 1, lanes, rate=rate):
                 yield pd.DataFrame({"weights": [own.packed().tobytes()], "tokens": [n]})
 
         texts = training.where(share == i).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
         copies = texts.coalesce(tokens // _TOKENS_A_COPY + 1).mapInPandas(fitted, "weights binary, tokens long")
-        found = copies.repartition(means).mapInPandas(average, "weights binary, tokens long").toPandas()
+        found = copies.repartition(_MEANS).mapInPandas(average, "weights binary, tokens long").toPandas()
         for mean in average(iter([found])):
             model = model.unpacked(np.frombuffer(mean.weights[0], np.float32))
     return model
