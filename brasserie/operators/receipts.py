@@ -36,7 +36,7 @@ def booking_receipts(
 
     eaten = order_line.distinct().groupBy("order_id", "dish_id").agg(strict_sum("quantity").alias("quantity"))
     eaten = links.join(eaten, "order_id").groupBy("reservation_id", "dish_id").agg(strict_sum("quantity").alias("quantity"))
-    item = F.struct("dish_id", "dish_name", F.col("quantity").cast("long"), money_product("price", "quantity").cast(_MONEY).alias("amount"))
+    item = F.struct("dish_id", "dish_name", F.col("quantity").cast("long").alias("quantity"), money_product("price", "quantity").cast(_MONEY).alias("amount"))
     dishes = eaten.join(dish, "dish_id").select("reservation_id", item.alias("item")).groupBy("reservation_id").agg(
         F.sort_array(F.collect_list("item")).alias("dishes"), strict_sum("item.amount").cast(_MONEY).alias("total")
     )

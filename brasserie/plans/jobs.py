@@ -9,6 +9,7 @@ running one again on the same input adds nothing.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -131,13 +132,18 @@ def run_guests_by_period(reservation: DataFrame, out_dir: str) -> DataFrame:
 
 def run_key_discovery(tables: dict[str, DataFrame], out_dir: str, near: float = 0.01) -> DataFrame:
     """Keys and near-keys of every table; the rows that break a near-key are written under its table and columns."""
-    found = []
-    for name, table in tables.items():
-        rows = distinct_rows(table)
-        for key in find_keys(rows, near):
-            found.append((name, ",".join(key.columns), key.rows, key.exceptions))
+
+    def search(name: str) -> list[tuple]:
+        rows = distinct_rows(tables[name])
+        keys = find_keys(rows, near)
+        for key in keys:
             if key.exceptions:
                 write_snapshot(rows_breaking(rows, key.columns), f"{out_dir}/{name}/{'-'.join(key.columns)}")
+        return [(name, ",".join(k.columns), k.rows, k.exceptions) for k in keys]
+
+    # Most passes are short jobs, so the tables are searched side by side.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        found = [row for rows in pool.map(search, tables) for row in rows]
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(found, "table_name string, column_set string, row_count long, exceptions long")
 

@@ -63,6 +63,7 @@ def test_bills(tables):
     plain = {n: tables[n].distinct().collect() for n in names}
     as_tuple = lambda r: (*r[:3], tuple(tuple(d) for d in r.dishes), r.total, r.tips, tuple(r.served_by), tuple(r.table_ids))
     assert {r.reservation_id: as_tuple(r) for r in got} == {b[0]: b for b in plain_bills(plain)}
+    assert all(list(d.asDict()) == ["dish_id", "dish_name", "quantity", "amount"] for r in got for d in r.dishes)
     assert len(got) == len({r.reservation_id for r in got}) > 0
 
 
