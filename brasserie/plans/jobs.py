@@ -47,9 +47,9 @@ BOOKING_RESULT = T.StructType(
 # ---------------------------------------------------------------- bookings
 
 
-def booking_results(spark: SparkSession, store_path: str) -> DataFrame:
-    """Every record taken so far, accepted or rejected with its reasons."""
-    return read_committed(spark, store_path, BOOKING_RESULT).drop("committed_at")
+def booking_results(spark: SparkSession, store_path: str, batch: str | None = None) -> DataFrame:
+    """Every record taken so far, or by one batch, accepted or rejected with its reasons."""
+    return read_committed(spark, store_path, BOOKING_RESULT, batch).drop("committed_at")
 
 
 def run_booking_intake(

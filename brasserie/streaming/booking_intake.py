@@ -7,7 +7,8 @@ the last committed batch, so one that broke off leaves no gap when it is
 replayed. Ids follow arrival order across micro-batches as long as feed files
 land in arrival order: the file source takes new files by modification time.
 Nothing is dropped for lateness. The capacity threshold and the highest
-stored booking id are read once, when the stream starts.
+booking id are read once, when the stream starts; a micro-batch then reads
+only what it has committed itself.
 """
 
 from __future__ import annotations
@@ -35,13 +36,15 @@ def run_booking_intake_stream(
     """Take every record available now into ``{out_dir}/bookings``; return all outcomes so far."""
     store = f"{out_dir}/bookings"
     raw = read_feed(spark, feed_path, BOOKING_INTAKE, max_files_per_trigger).dropDuplicates(["arrival_seq"])
-    highest = reservation.agg(F.max("reservation_id")).first()[0] or 0
+    last_id = lambda rows: rows.agg(F.max("reservation_id")).first()[0] or 0
+    highest = max(last_id(reservation), last_id(booking_results(spark, store)))
     seats = F.lit(released_seats(table_assignment, dining_table).first()[0]).cast("bigint")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        last = booking_results(spark, store).agg(F.max("reservation_id")).first()[0] or 0
-        base = F.lit(max(highest, last)).cast("bigint")
+        nonlocal highest
+        base = F.lit(highest).cast("bigint")
         commit_batch(intake_bookings(batch, reservation, table_assignment, dining_table, base, seats), store, str(batch_id))
+        highest = max(highest, last_id(booking_results(spark, store, str(batch_id))))
 
     run_to_end(raw.writeStream.foreachBatch(take), f"{out_dir}/checkpoint")
     return booking_results(spark, store)
