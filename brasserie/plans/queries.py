@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasserie.operators import bookings, demand, guests, ids, orders, quality, receipts, reports, seating, sectors, utilisation
+from brasserie.operators import bookings, demand, guests, ids, orders, quality, receipts, reports, sales_breaks, seating, sectors, utilisation
 from brasserie.plans import intake, jobs
 from brasserie.plans.views import publish_views as register_views
 from brasserie.plans.views import view_row_counts
@@ -458,6 +458,12 @@ def dish_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.dish_demand_forecast(t.meal_order, t.order_line, t.dish, dt.date(2024, 12, 4))
 
 
+def dish_sales_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    period = dt.date(2023, 1, 1), dt.date(2024, 12, 31)
+    return sales_breaks.dish_sales_breaks(sales_breaks.daily_portions(t.meal_order, t.order_line, t.dish, *period), *period)
+
+
 def table_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return utilisation.table_utilisation(t.dining_table, t.table_assignment)
