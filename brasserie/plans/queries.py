@@ -27,6 +27,7 @@ from brasserie.streaming.booking_waitlist import run_booking_waitlist_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
 from brasserie.streaming.hourly_order_flow import run_hourly_order_flow
 from brasserie.streaming.order_totals import run_order_totals_stream
+from brasserie.streaming.sector_revenue import run_sector_revenue_stream
 
 
 def _stored(t: Tables) -> dict[str, DataFrame]:
@@ -419,6 +420,14 @@ def stream_dish_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    feed, out = table_path(data_dir, "line_change"), new_run_dir(spark, "sector_revenue")
+    return run_sector_revenue_stream(
+        spark, feed, t.reservation, t.reservation_order, t.meal_order, t.order_line, t.dish, out
+    )
+
+
 # ---------------------------------------------------------------- access
 
 

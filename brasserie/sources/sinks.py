@@ -46,7 +46,7 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def commit_batch(df: DataFrame, path: str, batch: str) -> None:
+def commit_batch(df: DataFrame, path: str, batch: str, partition_by: tuple[str, ...] = ()) -> None:
     """Add the rows of one batch to the table at ``path``, all or none of them, and once.
 
     Every attempt writes to a folder of its own and is then listed in
@@ -57,18 +57,19 @@ def commit_batch(df: DataFrame, path: str, batch: str) -> None:
     if not _commits(spark, path).where(F.col("batch") == batch).isEmpty():
         return
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{path}/rows/attempt={attempt}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/rows/attempt={attempt}")
     # Batches are listed in the order in which they were committed.
     listed = spark.createDataFrame([(batch, attempt, time.time_ns())], _COMMIT)
     listed.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_committed(spark: SparkSession, path: str, schema: T.StructType, batch: str | None = None) -> DataFrame:
-    """Rows of all committed batches, or of one, with ``committed_at`` to tell later batches from earlier ones."""
+def read_committed(spark: SparkSession, path: str, schema: T.StructType, *batches: str | None) -> DataFrame:
+    """Rows of all committed batches, or of those named, with ``committed_at`` to tell later batches from earlier ones."""
     typed = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
     commits, folders = _commits(spark, path), [f"{path}/rows"]
-    if batch is not None:  # only its own folder is listed and read
-        commits = commits.where(F.col("batch") == batch)
+    named = [b for b in batches if b is not None]
+    if named:  # only their own folders are listed and read
+        commits = commits.where(F.col("batch").isin(named))
         folders = [f"{path}/rows/attempt={r.attempt}" for r in commits.select("attempt").collect()]
     try:
         rows = spark.read.schema(typed).option("basePath", f"{path}/rows").parquet(*folders) if folders else spark.createDataFrame([], typed)
@@ -77,6 +78,11 @@ def read_committed(spark: SparkSession, path: str, schema: T.StructType, batch:
     return rows.join(commits.select("attempt", "committed_at"), "attempt").drop("attempt")
 
 
+def last_batch(spark: SparkSession, path: str) -> str | None:
+    """The batch that was committed last to the table at ``path``."""
+    return _commits(spark, path).agg(F.max_by("batch", "committed_at")).first()[0]
+
+
 def _commits(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(_COMMIT).parquet(f"{path}/commits")

@@ -20,6 +20,7 @@ from brasserie.plans import queries as q
 from brasserie.sources import tables
 from brasserie.streaming import dish_popularity as stream_dishes
 from brasserie.streaming import hourly_order_flow
+from brasserie.streaming import sector_revenue as streamed_sectors
 from brasserie.streaming import order_totals as stream_totals
 
 TABLES = [
@@ -101,6 +102,7 @@ CASES = {
     "table_utilisation": (q.table_utilisation, utilisation.TABLE_UTILISATION_SQL),
     "takings_cube": (q.takings_cube, sectors.TAKINGS_CUBE_SQL),
     "hourly_order_flow": (q.hourly_order_flow, hourly_order_flow.HOURLY_ORDER_FLOW_SQL),
+    "stream_sector_revenue": (q.stream_sector_revenue, streamed_sectors.SECTOR_REVENUE_STREAM_SQL),
 }
 
 
