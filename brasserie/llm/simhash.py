@@ -95,24 +95,49 @@ def links(fps: DataFrame, max_bits: int = 2) -> DataFrame:
     return cut_lineage(pairs.distinct())
 
 
+def _root_of_root(trees: DataFrame) -> DataFrame:
+    above = trees.select(F.col("fp").alias("root"), F.col("root").alias("above"))
+    return trees.join(above, "root").select("fp", "was", F.col("above").alias("root"))
+
+
+def _attach(edges: DataFrame) -> DataFrame:
+    """(fp, root): every ``fp`` joins its smallest neighbour, and all that are joined, however far, share a root."""
+    near = edges.groupBy("fp").agg(F.min("other").alias("root"))
+    back = near.select(F.col("fp").alias("root"), F.col("root").alias("back"))
+    # Two that chose each other are the only circle there can be; the smaller one becomes the root.
+    is_root = (F.col("back") == F.col("fp")) & (F.col("fp") < F.col("root"))
+    trees = cut_lineage(near.join(back, "root").select("fp", F.when(is_root, F.col("fp")).otherwise(F.col("root")).alias("root")))
+    while True:
+        moved = cut_lineage(_root_of_root(_root_of_root(trees.withColumn("was", F.col("root")))))
+        trees = moved.select("fp", "root")
+        if moved.where("root != was").isEmpty():
+            return trees
+
+
 def components(pairs: DataFrame) -> DataFrame:
     """(fp, root) for every linked fingerprint; ``root`` is the smallest one it reaches.
 
-    Each pass takes the smallest root among the neighbours and then the
-    root's own root, so long chains shrink quickly. A pass ends in a table in
-    the shared checkpoint folder. ``pairs`` is read again in every pass, so it
-    should be a stored table.
+    Each round joins whole trees: every root takes its smallest neighbour, and
+    only the links between the new trees go on. At most half of the roots are
+    left each time, whatever the order of a chain, so rounds grow with the
+    logarithm of its length and get ever smaller. Tables between rounds are
+    stored in the shared checkpoint folder.
     """
     edges = pairs.union(pairs.select("b", "a")).toDF("fp", "other")
-    roots = cut_lineage(edges.groupBy("fp").agg(F.min("other").alias("near")).select("fp", F.least("fp", "near").alias("root")))
-    while True:
-        near = edges.join(roots.select(F.col("fp").alias("other"), "root"), "other").groupBy("fp").agg(F.min("root").alias("near"))
-        closer = roots.join(near, "fp").select("fp", F.col("root").alias("was"), F.least("root", "near").alias("root"))
-        jump = roots.select(F.col("fp").alias("root"), F.col("root").alias("beyond"))
-        moved = cut_lineage(closer.join(jump, "root").select("fp", "was", F.least("root", "beyond").alias("root")))
-        roots = moved.select("fp", "root")
-        if moved.where("root < was").isEmpty():
-            return roots
+    rounds = []
+    while not rounds or not edges.isEmpty():
+        trees = _attach(edges)
+        rounds.append(trees)
+        other = trees.select(F.col("fp").alias("other"), F.col("root").alias("to"))
+        between = edges.join(trees, "fp").join(other, "other").where("root != to")
+        edges = cut_lineage(between.select(F.col("root").alias("fp"), F.col("to").alias("other")).distinct())
+    roots = rounds.pop()
+    for trees in reversed(rounds):
+        later = roots.select(F.col("fp").alias("root"), F.col("root").alias("last"))
+        roots = trees.join(later, "root", "left").select("fp", F.coalesce("last", "root").alias("root"))
+    roots = cut_lineage(roots)
+    smallest = roots.groupBy("root").agg(F.min("fp").alias("smallest"))
+    return roots.join(smallest, "root").select("fp", F.col("smallest").alias("root"))
 
 
 def group_documents(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:

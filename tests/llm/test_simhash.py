@@ -44,6 +44,17 @@ def test_components_follow_long_chains(spark):
     assert roots == {**dict.fromkeys(range(41), 0), 100: 100, 105: 100}
 
 
+def test_long_chains_in_any_order_take_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(simhash, "cut_lineage", lambda df, cut=simhash.cut_lineage: stored.append(df) or cut(df))
+    members = random.Random(1).sample(range(1000), 1000)
+    chain = spark.createDataFrame(list(zip(members, members[1:], strict=False)), "a long, b long")
+    roots = {r.fp: r.root for r in simhash.components(chain).collect()}
+    assert roots == dict.fromkeys(range(1000), 0)
+    assert len(stored) <= 30
+    assert simhash.components(chain.limit(0)).isEmpty()
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(5, "a b c d", 1), (3, "a b c d", 2), (9, "other words in here", 3), (9, "other words in here", 3), (7, None, 4), (8, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
