@@ -20,6 +20,7 @@ from brasserie.plans import intake, jobs
 from brasserie.plans.views import publish_views as register_views
 from brasserie.plans.views import view_row_counts
 from brasserie.schema import STORED_TABLES
+from brasserie.sources.order_store import store_by_order
 from brasserie.sources.sinks import new_run_dir
 from brasserie.sources.tables import Tables, load_table, table_path
 from brasserie.streaming.booking_intake import run_booking_intake_stream
@@ -280,6 +281,14 @@ def sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.sector_revenue(*_chain(Tables(spark, data_dir)))
 
 
+def sector_revenue_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takings per sector from order tables stored by order id."""
+    t = Tables(spark, data_dir)
+    orders_of = {name: t[name] for name in ("meal_order", "order_line", "reservation_order")}
+    stored = store_by_order(orders_of, new_run_dir(spark, "orders_by_id"))
+    return sectors.sector_revenue(t.reservation, stored["reservation_order"], stored["meal_order"], stored["order_line"], t.dish)
+
+
 # ---------------------------------------------------------------- seating
 
 

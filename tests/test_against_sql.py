@@ -54,6 +54,7 @@ CASES = {
     "dish_revenue_all": (q.dish_revenue_all, reports.DISH_REVENUE_ALL_SQL),
     "category_revenue_all": (q.category_revenue_all, reports.CATEGORY_REVENUE_ALL_SQL),
     "sector_revenue": (q.sector_revenue, sectors.SECTOR_REVENUE_SQL),
+    "sector_revenue_by_order": (q.sector_revenue_by_order, sectors.SECTOR_REVENUE_SQL),
     "monthly_dish_popularity": (q.monthly_dish_popularity, reports.MONTHLY_DISH_POPULARITY_SQL),
     "table_turnover_by_day": (q.table_turnover_by_day, reports.TABLE_TURNOVER_BY_DAY_SQL),
     "daily_service_counts": (q.daily_service_counts, reports.DAILY_SERVICE_COUNTS_SQL),
