@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from brasserie.operators.reports import dish_popularity
 from brasserie.schema import LINE_CHANGE
-from brasserie.sources.sinks import commit_batch, read_committed
-from brasserie.streaming.feeds import latest_per_key, read_feed, run_to_end
+from brasserie.streaming.feeds import publish_latest, read_feed, read_latest, run_to_end
 
 
 def dish_quantity_changes(changes: DataFrame, dish: DataFrame) -> DataFrame:
@@ -45,16 +44,20 @@ def run_dish_popularity_stream(
     dish: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    merge_every: int = 50,
 ) -> DataFrame:
-    """Run the stream over the feed available now; return portions per dish name."""
+    """Run the stream over the feed available now; return portions per dish name.
+
+    Every ``merge_every`` micro-batches, what they published is merged.
+    """
     changes = read_feed(spark, feed_path, LINE_CHANGE, max_files_per_trigger)
     deltas = dish_quantity_changes(changes, dish)
-    table = f"{out_dir}/dish_changes"
+    table, keys = f"{out_dir}/dish_changes", ["dish_name"]
     writer = deltas.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: commit_batch(df, table, str(batch_id))
+        lambda df, batch_id: publish_latest(df, table, keys, batch_id, merge_every)
     )
     run_to_end(writer, f"{out_dir}/checkpoint")
-    changed = latest_per_key(read_committed(spark, table, deltas.schema), ["dish_name"])
+    changed = read_latest(spark, table, deltas.schema, keys, merge_every)
     return combine(dish_popularity(order_line, dish), changed)
 
 

@@ -5,21 +5,21 @@ watermark drops anything. Changes of unknown orders or dishes are ignored
 (inner joins). Per order the stream keeps a signed sum of
 quantity x current price and counts of changes and of non-NULL products, so
 a single NULL can poison the total exactly as in the batch rule. State holds
-one row per seen ``change_seq`` and one per order; stored totals are looked up
-when a batch is published, for the orders it touched; for large feeds run the
+one row per seen ``change_seq`` and one per order; for large feeds run the
 session with the RocksDB state store provider.
+
+A micro-batch publishes the sums of the orders it touched and reads no stored
+order. Stored totals join them once, when the current totals are asked for.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from brasserie.functions import money_product
 from brasserie.schema import LINE_CHANGE
-from brasserie.sources.sinks import commit_batch, read_committed
-from brasserie.streaming.feeds import latest_per_key, read_feed, run_to_end
+from brasserie.streaming.feeds import publish_latest, read_feed, read_latest, run_to_end
 
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -51,21 +51,22 @@ def run_order_totals_stream(
     dish: DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
+    merge_every: int = 50,
 ) -> DataFrame:
     """Run the stream over the feed available now and return the current totals.
 
-    Totals are published to ``{out_dir}/totals`` after each micro-batch; the
+    Change sums are published to ``{out_dir}/order_changes`` after each
+    micro-batch, and old ones merged every ``merge_every`` micro-batches; the
     checkpoint lives in ``{out_dir}/checkpoint``, so calling this again with
     the same ``out_dir`` resumes and counts no change twice.
     """
     changes = order_changes(read_feed(spark, feed_path, LINE_CHANGE, max_files_per_trigger), dish)
-    table = f"{out_dir}/totals"
+    table, keys = f"{out_dir}/order_changes", ["order_id"]
     writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: commit_batch(current_totals(df, meal_order), table, str(batch_id))
+        lambda df, batch_id: publish_latest(df, table, keys, batch_id, merge_every)
     )
     run_to_end(writer, f"{out_dir}/checkpoint")
-    schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total", T.DecimalType(38, 2))])
-    return latest_per_key(read_committed(spark, table, schema), ["order_id"])
+    return current_totals(read_latest(spark, table, changes.schema, keys, merge_every), meal_order)
 
 
 ORDER_TOTALS_STREAM_SQL = """

@@ -6,6 +6,7 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from brasserie.sources import Tables
 from brasserie.sources.sinks import commit_batch, read_committed
 from brasserie.streaming.booking_intake import run_booking_intake_stream
 from brasserie.streaming.dish_popularity import run_dish_popularity_stream
+from brasserie.streaming.feeds import publish_latest, read_latest
 from brasserie.streaming.hourly_order_flow import CLOSED, CORRECTION, flow, run_hourly_order_flow
 from brasserie.streaming.order_totals import run_order_totals_stream
 from brasserie.operators.reports import dish_popularity
@@ -80,13 +82,13 @@ def test_order_totals_stream_restart_equals_batch(spark, small_dir, scratch):
     out = f"{scratch}/out"
     _move_in(files[0], feed)
     _move_in(files[1], feed)
-    run_order_totals_stream(spark, feed, t.meal_order, t.dish, out, max_files_per_trigger=1)
+    run_order_totals_stream(spark, feed, t.meal_order, t.dish, out, max_files_per_trigger=1, merge_every=2)
     _move_in(files[2], feed)
     # A redelivered file: every change in it was already counted.
     import shutil
 
     shutil.copy(files[0], f"{feed}/again.parquet")
-    streamed = run_order_totals_stream(spark, feed, t.meal_order, t.dish, out, max_files_per_trigger=1)
+    streamed = run_order_totals_stream(spark, feed, t.meal_order, t.dish, out, max_files_per_trigger=1, merge_every=2)
 
     batch_out = f"{scratch}/batch"
     batch = run_order_totals_stream(spark, f"{small_dir}/line_change.parquet", t.meal_order, t.dish, batch_out)
@@ -110,6 +112,21 @@ def test_dish_popularity_stream_restart(spark, small_dir, scratch):
     assert base != {r.dish_name: r.total_quantity for r in once.collect()}
 
 
+def test_merged_batches_hold_the_latest_row_of_every_key(spark, scratch):
+    rng, want = random.Random(8), {}
+    for batch in range(8):
+        rows = {rng.choice(["soup", "stew", None, "tart", "rice", "plum"]): rng.randrange(99) for _ in range(2)}
+        want |= rows
+        published = spark.createDataFrame(list(rows.items()), "dish_name string, n long")
+        publish_latest(published, scratch, ["dish_name"], batch, merge_every=3)
+        if batch % 3 == 0:
+            publish_latest(published, scratch, ["dish_name"], batch, merge_every=3)  # replayed
+        assert dict(read_latest(spark, scratch, published.schema, ["dish_name"], 3).collect()) == want
+    assert read_latest(spark, f"{scratch}/none", published.schema, ["dish_name"], 3).isEmpty()
+    files = read_latest(spark, scratch, published.schema, ["dish_name"], 3).inputFiles()
+    assert len({f.split("attempt=")[1].split("/")[0] for f in files if "attempt=" in f}) == 2  # of eight batches
+
+
 def test_booking_intake_stream_equals_batch(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     files, feed = _staged(scratch, f"{small_dir}/booking_intake.parquet", "arrival_seq", parts=4)
