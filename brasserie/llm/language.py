@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brasserie.llm.packing import TimeMajor
+from brasserie.llm.sampling import early_draw
 
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -32,24 +33,25 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _BUCKETS = 1 << 15
 _CACHED_WORDS = 300_000
 _WORDS_AT_ONCE = 1_000_000
+_TRUSTED_WORDS = 10  # every text counts as if it had so many familiar words more
 
 
-def labelled_passages(docs: DataFrame, per_language: int = 300, words: int = 120) -> DataFrame:
+def labelled_passages(docs: DataFrame, per_language: int = 300, words: int = 120, most_languages: int = 200) -> DataFrame:
     """A bounded training sample: (lang, passage), at most ``per_language`` passages for each language.
 
-    Documents are drawn by the hash of their id; from each, ``words``
-    consecutive words are taken from a place that the hash chooses. Rows
-    without text or language are left out.
+    Documents are drawn by hash; from each, ``words`` consecutive words are
+    taken from a place that the hash chooses. Rows without text or language
+    are left out. Of more than ``most_languages`` languages, those with the
+    most documents are taken.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    draw = F.xxhash64("doc_id")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
-    drawn = known.select("doc_id", "lang").withColumn("nth", nth).where(F.col("nth") <= per_language)
-    # At most per_language ids for each language that the model tells apart.
-    texts = known.select("doc_id", "lang", "text").join(F.broadcast(drawn.drop("nth")), ["doc_id", "lang"], "left_semi")
-    split = F.split("text", _SPACE)
-    start = F.pmod(draw, F.greatest(F.size("w") - words, F.lit(1))).cast("int") + 1
-    return texts.withColumn("w", split).select("lang", F.array_join(F.slice("w", start, words), " ").alias("passage"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).orderBy(F.desc("texts"), "lang").limit(most_languages)
+    drawn = known.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw")).join(F.broadcast(sizes), "lang")
+    split = drawn.where(early_draw(F.col("draw"), per_language, F.col("texts"))).withColumn("w", F.split("text", _SPACE))
+    start = F.pmod("draw", F.greatest(F.size("w") - words, F.lit(1))).cast("int") + 1
+    passages = split.select("lang", "draw", F.array_join(F.slice("w", start, words), " ").alias("passage"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "passage"))
+    return passages.withColumn("nth", nth).where(F.col("nth") <= per_language).select("lang", "passage")
 
 
 class HashedGrams(dict):
@@ -68,11 +70,13 @@ class LanguageField:
     lexicon: dict[str, tuple[int, ...]]
     emission: np.ndarray
     transition: np.ndarray
+    met: np.ndarray  # by hashed feature: whether a training word has it
 
-    def scores(self, words: list[str], buckets: HashedGrams) -> np.ndarray:
-        """Score of each word for each language, without its neighbours."""
+    def scores(self, words: list[str], buckets: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each word for each language, without its neighbours, and the share of its features met in training."""
         flat, begin = features(words, self.lexicon, buckets)
-        return np.add.reduceat(self.emission[flat], begin, axis=0)
+        met = np.add.reduceat(self.met[flat], begin, dtype=np.float32) / np.diff(begin, append=len(flat))
+        return np.add.reduceat(self.emission[flat], begin, axis=0), met
 
 
 def features(words: list[str], lexicon: dict[str, tuple[int, ...]], buckets: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +131,9 @@ def train(passages: list[tuple[str, str]], rounds: int = 40, penalty: float = 1e
             if n >= 3:
                 lexicon[word] = (*lexicon.get(word, ()), k)
     n = len(languages)
-    field = LanguageField(languages, lexicon, np.zeros((_BUCKETS, n)), np.zeros((n, n)))
+    field = LanguageField(languages, lexicon, np.zeros((_BUCKETS, n)), np.zeros((n, n)), np.zeros(_BUCKETS, bool))
+    if n:
+        field.met[features(sorted(set().union(*counts.values())), lexicon, HashedGrams())[0]] = True
     if n < 2:
         return field
     stream, length = _training_sequences([p for p in passages if p[0] in counts], languages)
@@ -204,40 +210,46 @@ def label_words(field: LanguageField, text: str) -> list[tuple[str, str]]:
     words = _words(text)
     if not words or not field.languages:
         return []
-    score = field.scores(words, HashedGrams()).astype(np.float32)
+    score = field.scores(words, HashedGrams())[0].astype(np.float32)
     best = word_posteriors(TimeMajor(np.array([len(words)])), score, field.transition).argmax(axis=1)
     return [(w, field.languages[k]) for w, k in zip(words, best, strict=True)]
 
 
 def identify(spark: SparkSession, field: LanguageField, text: Column) -> Column:
-    """struct(lang, score) of a text column: the language with most expected words, and its share of them.
+    """struct(lang, score, familiar) of a text column: the language with most expected words, and its share of them.
 
-    ``und`` with score 0 when the text is null or holds no letter, or when
-    the field knows no language.
+    ``familiar`` tells a text in a language that was not learned: it is the
+    share of its words' features that training words have, and close to 1
+    for learned languages. A few odd words alone do not lower it much.
+    ``und`` with zeros when the text is null or holds no letter, or when the
+    field knows no language.
     """
     shared = spark.sparkContext.broadcast(field)  # fixed size: feature buckets by languages, and the sample's lexicon
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         known: dict[str, int] = {}
         buckets = HashedGrams()
-        scores = np.zeros((0, max(len(model.languages), 1)), np.float32)
+        scores, met = np.zeros((0, max(len(model.languages), 1)), np.float32), np.zeros(0, np.float32)
 
         def judged(texts: list[str | None], ids: list[np.ndarray]) -> pd.DataFrame:
-            nonlocal scores
+            nonlocal scores, met
             lengths = np.array([len(x) for x in ids])
             lettered = np.array([bool(n) and any(map(str.isalpha, t)) for t, n in zip(texts, lengths, strict=True)])
             if not lettered.any() or not model.languages:
-                return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+                return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "familiar": 0.0})
             if fresh := list(islice(known, len(scores), None)):
-                scores = np.concatenate([scores, model.scores(fresh, buckets).astype(np.float32)])
-            layout = TimeMajor(lengths)
-            posterior = word_posteriors(layout, scores[layout.pack(np.concatenate(ids))], model.transition)
+                fresh_scores, fresh_met = model.scores(fresh, buckets)
+                scores, met = np.concatenate([scores, fresh_scores.astype(np.float32)]), np.append(met, fresh_met)
+            layout, words = TimeMajor(lengths), np.concatenate(ids)
+            posterior = word_posteriors(layout, scores[layout.pack(words)], model.transition)
             share = layout.sum_by_sequence(posterior) / np.maximum(lengths, 1)[:, None]
             names = np.array(model.languages, object)[share.argmax(axis=1)]
             sure = np.where(lettered, np.clip(share.max(axis=1), 0, 1), 0.0)
-            return pd.DataFrame({"lang": np.where(lettered, names, UNKNOWN), "score": sure})
+            seen = np.bincount(np.repeat(np.arange(len(ids)), lengths), met[words], len(ids))
+            familiar = np.where(lettered, (seen + _TRUSTED_WORDS) / (lengths + _TRUSTED_WORDS), 0.0)
+            return pd.DataFrame({"lang": np.where(lettered, names, UNKNOWN), "score": sure, "familiar": familiar})
 
         for batch in batches:
             texts, ids, held = [], [], 0
@@ -249,7 +261,7 @@ def identify(spark: SparkSession, field: LanguageField, text: Column) -> Column:
                     yield judged(texts, ids)
                     texts, ids, held = [], [], 0
                     if len(known) > _CACHED_WORDS:
-                        known, buckets, scores = {}, HashedGrams(), scores[:0]
+                        known, buckets, scores, met = {}, HashedGrams(), scores[:0], met[:0]
             if texts:
                 yield judged(texts, ids)
 

@@ -16,6 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brasserie.llm.sampling import early_draw
+from brasserie.sources.sinks import cut_lineage
+
 ALLOW, BLOCK = "allow", "block"
 RULES = [
     ("org/", ALLOW),
@@ -86,8 +89,10 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFram
         known = own.where("found IS NOT NULL").select("host", "path", "found.verdict")
     else:
         known = labelled.select(host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "verdict")
-    drawn = known.distinct().orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(most_labelled)
-    model = train(drawn)
+    draw = F.xxhash64("host", "path")
+    addresses = known.agg(F.approx_count_distinct(draw)).first()[0]
+    early = known.where(early_draw(draw, most_labelled, max(addresses, 1))).distinct()
+    model = train(cut_lineage(early.orderBy(draw, "host", "path", "verdict").limit(most_labelled)))
     if model is None:
         scored = own.withColumn("block_score", F.lit(0.0))
     else:

@@ -33,6 +33,23 @@ def test_switched_text_is_labelled_word_by_word(spark):
     assert sum(a == b for a, b in zip(labels, ["aa"] * 20 + ["cc"] * 20, strict=True)) >= 38
 
 
+def test_sample_is_bounded_and_covers_every_language(spark):
+    rows = [(None if lang == "cc" else i, f"{lang} {i}", lang) for i in range(2000) for lang in LETTERS]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = language.labelled_passages(docs.union(docs), per_language=40).groupBy("lang").count().collect()
+    assert {r.lang: r["count"] for r in drawn} == dict.fromkeys(LETTERS, 40)
+    assert language.labelled_passages(docs, most_languages=2).select("lang").distinct().count() == 2
+
+
+def test_texts_in_a_language_that_was_not_learned_go(spark):
+    known = [(i, prose(lang, 60, i), lang) for i in range(40) for lang in ("aa", "bb")]
+    # Made-up texts: the last ones have no label, and letters that no labelled text has.
+    odd = [(100, prose("cc", 60, 1), None), (101, prose("aa", 60, 2) + " stuvw", None), (102, "stuvw", None)]
+    docs = spark.createDataFrame([*known, *odd], "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()]
+    assert sorted(kept) == sorted([i for i, _, _ in known] + [101, 102])
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     found = spark.createDataFrame([("word",)], "text string").select(language.identify(spark, language.fit(empty), F.col("text")).alias("x"))

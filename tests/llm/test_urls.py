@@ -32,3 +32,10 @@ def test_classifier_learns_from_labels(spark):
     assert all(r.verdict == label(r.page_id) for r in urls.judge(pages, [], known).collect())
     assert {r.verdict for r in urls.judge(pages, [], known.where("false")).collect()} == {"allow"}
     assert urls.judge(pages.where("false"), urls.RULES).isEmpty()
+
+
+def test_learning_from_a_bounded_share_of_many_addresses(spark):
+    # Made-up addresses: the classifier has to learn the host's ending from a few of them.
+    pages = spark.range(6000).selectExpr("id AS page_id", "concat('http://h', id, if(id % 2 = 0, '.bad', '.good'), '/x') AS url")
+    found = urls.judge(pages.where("page_id >= 3000"), [], pages.selectExpr("url", "if(page_id % 2 = 0, 'block', 'allow') AS verdict"), 100)
+    assert found.where("(page_id % 2 = 0) != (verdict = 'block')").count() == 0
