@@ -16,11 +16,14 @@ from brasserie.llm import language, mixing, pieces, simhash
 from brasserie.sources.sinks import scratch_root
 
 LEAST_SHARE = 0.35
+LEAST_FAMILIAR = 0.85
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language, passages in others included; texts without a letter or a leading language go.
+    """Documents in a known language, passages in others included.
 
+    Texts without a letter or a leading language go, and so do texts in a
+    language that no labelled document has, as far as its words look different.
     If no document has a label to learn from, every text with a letter stays.
     """
     field = language.fit(docs)
@@ -28,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.identify(spark, field, F.col("text")).alias("found"))
     known = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_SHARE)
-    return found.where(known).select("doc.*")
+    return found.where(known & (F.col("found.familiar") >= LEAST_FAMILIAR)).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
