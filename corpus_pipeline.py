@@ -16,7 +16,7 @@ from brasserie.llm import language, mixing, pieces, simhash
 from brasserie.sources.sinks import scratch_root
 
 LEAST_SHARE = 0.35
-LEAST_FAMILIAR = 0.85
+LEAST_FAMILIAR = 0.9
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
