@@ -1,14 +1,16 @@
 """Who gets in when seats are short: bookings refused at first wait for seats to be released.
 
 All parties take from one count of free seats, so a decision depends on every
-one before it and a stretch of time is settled in order. What that takes is a
-row for each booking of the stretch and one for each moment at which seats
-are released, however many tables were released then.
+one before it and time is settled in order, one stretch after another. A
+stretch holds a limited number of rows: one for each booking and one for each
+moment at which seats are released. Only waiting parties and the number of
+free seats go on to the next, so memory does not grow with the history.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -16,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brasserie.sources.sinks import cut_lineage, new_run_dir, write_snapshot
+
 # Kinds of open rows: a booking that has not asked yet or is waiting, and the free seats at a moment.
 ASKS, WAITS, FREE = "asks", "waits", "free"
 ADMITTED, WAITED, EXPIRED = "admitted", "waited", "expired"
@@ -105,21 +109,55 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
         who, what, when = zip(*decided)
         result.loc[list(who), "status"] = what
         result.loc[list(who), "decided_at"] = pd.to_datetime(np.array(when)).to_numpy()
-    left = {"received_at": [pd.Timestamp(0) if until == _END else pd.Timestamp(until)], "status": [FREE], "seats": [room.free]}
+    free = room.free + sum(freed.values())  # with seats free from ``until`` on
+    left = {"received_at": [pd.Timestamp(0) if until == _END else pd.Timestamp(until)], "status": [FREE], "seats": [free]}
     return pd.concat([result, pd.DataFrame(left)]).astype({"arrival_seq": "Int64", "party_size": "Int64", "seats": "Int64"})
 
 
-def settle_waitlist(open_rows: DataFrame, releases: DataFrame, until: str | None = None) -> DataFrame:
+def settle_waitlist(
+    open_rows: DataFrame, releases: DataFrame, until: str | None = None, rows_per_stretch: int = 500_000
+) -> DataFrame:
     """Outcomes of the bookings of ``open_rows`` before the time ``until``, or all outcomes.
 
     ``open_rows`` are bookings that ask or wait, and the seats free when the
-    stretch begins. ``releases`` has at and seats. A booking asks when it is
-    received. If it fits it gets in, else it waits for seats until the booked
-    time. At each moment seats are released first, then parties are tried in
-    order of arrival, passing over those too large. A missing party size
-    counts 0. Rows that stay open come back too, with the seats then free.
+    stretch begins. ``releases`` has at and seats, none at ``until`` or later.
+    A booking asks when it is received. If it fits it gets in, else it waits
+    for seats until the booked time. At each moment seats are released first,
+    then parties are tried in order of arrival, passing over those too large.
+    A missing party size counts 0. Rows that stay open come back too, with the
+    seats then free.
+
+    Time is cut into stretches of about ``rows_per_stretch`` rows; rows of one
+    moment stay together. Each stretch is stored before the next one begins.
     """
+    spark = open_rows.sparkSession
     moments = releases.groupBy("at").agg(F.sum("seats").cast("long").alias("seats"))
     freed = moments.select(F.col("at").alias("received_at"), F.lit(FREE).alias("status"), "seats")
-    rows = open_rows.unionByName(freed, allowMissingColumns=True)
-    return rows.withColumn("until", F.lit(until).cast("timestamp_ntz")).groupBy().applyInPandas(_settle, ROWS)
+    rows = cut_lineage(open_rows.unionByName(freed, allowMissingColumns=True))
+    end = F.lit(until).cast("timestamp_ntz")
+    asks_later = F.coalesce((F.col("status") == ASKS) & (F.col("received_at") >= end), F.lit(False))
+    due, later = rows.where(~asks_later), rows.where(asks_later)
+
+    stretches = math.ceil(due.count() / rows_per_stretch)
+    cuts = []
+    if stretches > 1:
+        shares = [i / stretches for i in range(1, stretches)]
+        times = due.where(F.col("status") != WAITS).agg(F.percentile_approx("received_at", shares, 100 * max(stretches, 100)))
+        cuts = [t.isoformat() for t in sorted(set(times.first()[0] or []))]
+    folder = new_run_dir(spark, "waitlist_stretches")
+    if cuts:
+        starts = F.array(*[F.lit(c).cast("timestamp_ntz") for c in cuts])
+        numbered = due.withColumn("stretch", F.size(F.filter(starts, lambda start: start <= F.col("received_at"))))
+        numbered.repartition(len(cuts) + 1, "stretch").write.partitionBy("stretch").parquet(f"{folder}/due")
+        due = spark.read.schema(f"{ROWS}, stretch int").parquet(f"{folder}/due")
+
+    settled = spark.createDataFrame([], ROWS)
+    for i, stop in enumerate([*cuts, until]):
+        stretch = due.where(F.col("stretch") == i).drop("stretch") if cuts else due
+        waiting = settled.where(F.col("status").isin(WAITS, FREE))
+        group = waiting.unionByName(stretch).withColumn("until", F.lit(stop).cast("timestamp_ntz")).groupBy()
+        write_snapshot(group.applyInPandas(_settle, ROWS), f"{folder}/settled/stretch={i}")
+        settled = spark.read.schema(ROWS).parquet(f"{folder}/settled/stretch={i}")
+    every = spark.read.schema(f"{ROWS}, stretch int").parquet(f"{folder}/settled")
+    final = (F.col("stretch") == len(cuts)) | ~F.col("status").isin(WAITS, FREE)
+    return every.where(final).drop("stretch").unionByName(later)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from brasserie.operators import waitlist
 from brasserie.schema import BOOKING_INTAKE
 from brasserie.streaming.booking_waitlist import run_booking_waitlist_stream
 from tests.restaurant import frame
@@ -57,3 +58,32 @@ def test_same_in_one_run_and_over_restarts(spark, scratch):
                 spark, f"{scratch}/{name}/feed", held, tables, f"{scratch}/{name}/out", lateness=dt.timedelta(hours=6)
             ).collect()
         assert {r.arrival_seq: (r.status, r.decided_at) for r in got} == want and len(got) == len(want)
+
+
+def test_any_number_of_stretches_gives_the_same_outcomes(spark):
+    """No task settles more than a stretch and the parties that wait."""
+    rng = random.Random(3)
+
+    def hour(h):
+        return START + dt.timedelta(hours=h)
+
+    asks = [(i, rng.choice([1, 2, 4, 30]), hour(i // 3), hour(i // 3 + rng.choice([0, 5, 40])), "asks") for i in range(300)]
+    bookings = spark.createDataFrame(asks, "arrival_seq long, party_size int, received_at timestamp_ntz, reserved_at timestamp_ntz, status string")
+    bookings = bookings.selectExpr("*", "cast(null as timestamp_ntz) decided_at", "cast(null as long) seats")
+    releases = spark.createDataFrame([(hour(rng.randrange(120)), rng.choice([2, 4, 9])) for _ in range(60)], "at timestamp_ntz, seats int")
+
+    def outcomes(rows):
+        return sorted((r.arrival_seq, r.status, r.decided_at) for r in rows.collect() if r.arrival_seq is not None)
+
+    whole = waitlist.settle_waitlist(bookings, releases)
+    parts = waitlist.settle_waitlist(bookings, releases, rows_per_stretch=40)
+    assert outcomes(parts) == outcomes(whole) and len(outcomes(whole)) == 300
+    assert {status for _, status, _ in outcomes(whole)} == {"admitted", "waited", "expired"}
+    files = {f.rsplit("/", 2)[1] for f in parts.inputFiles() if "stretch=" in f}
+    assert len(files) > 5
+
+
+def test_free_seats_stay_when_no_time_passes(spark):
+    free = spark.createDataFrame([(None, None, START, None, "free", None, 7)], waitlist.ROWS)
+    none = spark.createDataFrame([], "at timestamp_ntz, seats int")
+    assert [r.seats for r in waitlist.settle_waitlist(free, none, START.isoformat()).collect()] == [7]
