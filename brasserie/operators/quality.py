@@ -8,6 +8,7 @@ as in a SQL CHECK constraint.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -146,11 +147,21 @@ def _key_text(key: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in key])
 
 
+def spread_by_key(df: DataFrame, key: tuple[str, ...], rows_per_task: int = 2_000_000) -> DataFrame:
+    """``df`` with equal keys in one task, in as many tasks as its rows need.
+
+    Nearly every row has a key of its own, so counting rows by key before they
+    are spread saves nothing and holds all keys of a large file in one task.
+    """
+    return df.repartition(max(1, math.ceil(df.count() / rows_per_task)), *key)
+
+
 def key_violations(df: DataFrame, table_name: str, key: tuple[str, ...]) -> DataFrame:
     """Key values of one table that have a NULL part or occur in more than one row."""
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     return (
-        df.groupBy(*key)
+        spread_by_key(df.select(*key), key)
+        .groupBy(*key)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(has_null | (F.col("row_count") > 1))
         .select(
@@ -276,7 +287,7 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
         key = PRIMARY_KEYS[table]
         checks = [c for c in CHECKS if c.table == table]
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        groups = tables[table].groupBy(*key).agg(
+        groups = spread_by_key(tables[table], key).groupBy(*key).agg(
             F.count(F.lit(1)).alias("_rows"), *[F.count_if(~c.predicate()).alias(c.rule) for c in checks]
         )
         pk_rule = f"pk_{table}"

@@ -230,3 +230,11 @@ def test_intake_numbering_skips_rejected(spark):
     got = {r.arrival_seq: r.reservation_id for r in
            bookings.intake_bookings(raw, t["reservation"], t["table_assignment"], t["dining_table"]).collect()}
     assert got == {10: 7, 11: None, 12: 8, 13: 9}
+
+
+def test_keys_are_counted_in_tasks_of_limited_size(spark):
+    rows = spark.range(1000).selectExpr("id % 990 AS order_id", "id % 7 AS dish_id")
+    spread = quality.spread_by_key(rows, ("order_id",), rows_per_task=100)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) < 200
+    assert spread.groupBy("order_id").agg(F.count_distinct(F.spark_partition_id()).alias("tasks")).where("tasks > 1").isEmpty()
