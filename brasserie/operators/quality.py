@@ -195,16 +195,16 @@ PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_pk_sql(t, PRIMARY_KEYS[t]) fo
 def reference_violations(child: DataFrame, parent: DataFrame, child_column: str, parent_column: str) -> DataFrame:
     """Non-NULL child values missing from the parent, with the child rows carrying each.
 
-    Children are counted per value before the anti join, so a hot value costs
-    one row per task in the shuffle.
+    Values of both tables meet in one grouping, spread over as many tasks as
+    their rows need. A value costs a task one group, however many rows carry it.
     """
-    counted = (
-        child.where(F.col(child_column).isNotNull())
-        .groupBy(F.col(child_column).alias("missing_id"))
-        .agg(F.count(F.lit(1)).alias("child_rows"))
+    children = child.select(F.col(child_column).alias("missing_id"), F.lit(True).alias("_child"))
+    parents = parent.select(F.col(parent_column).alias("missing_id"), F.lit(False).alias("_child"))
+    values = children.unionByName(parents).where(F.col("missing_id").isNotNull())
+    counted = spread_by_key(values, ("missing_id",)).groupBy("missing_id").agg(
+        F.count(F.lit(1)).alias("child_rows"), F.count_if(~F.col("_child")).alias("_parents")
     )
-    parents = parent.select(F.col(parent_column).alias("missing_id"))
-    return counted.join(parents, "missing_id", "left_anti")
+    return counted.where("_parents = 0").drop("_parents")
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:

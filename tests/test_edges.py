@@ -238,3 +238,16 @@ def test_keys_are_counted_in_tasks_of_limited_size(spark):
     sizes = spread.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 10 and max(r["count"] for r in sizes) < 200
     assert spread.groupBy("order_id").agg(F.count_distinct(F.spark_partition_id()).alias("tasks")).where("tasks > 1").isEmpty()
+
+
+def test_references_are_compared_in_tasks_of_limited_size(spark, monkeypatch, capsys):
+    spread = quality.spread_by_key
+    monkeypatch.setattr(quality, "spread_by_key", lambda df, key: spread(df, key, rows_per_task=100))
+    # One missing value is carried by many rows.
+    child = spark.range(1000).selectExpr("if(id < 300, 5000, id) AS order_id")
+    parent = spark.range(998).withColumnRenamed("id", "order_id")
+    missing = quality.reference_violations(child, parent, "order_id", "order_id")
+    assert sorted(map(tuple, missing.collect())) == [(998, 1), (999, 1), (5000, 300)]
+    missing.explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_NUM" in plan and "Join" not in plan
