@@ -202,7 +202,12 @@ def run_line_changes(
 
 
 def run_extracts(
-    df: DataFrame, access_grant: DataFrame, resource: str, out_path: str, rows_per_file: int = 1_000_000
+    df: DataFrame,
+    access_grant: DataFrame,
+    resource: str,
+    out_path: str,
+    rows_per_file: int = 1_000_000,
+    files_per_task: int = 100,
 ) -> DataFrame:
     """Write one extract folder per principal; return the extracts.
 
@@ -212,21 +217,30 @@ def run_extracts(
     produce one file each instead of one per task. The spread is a hash of
     the row, so a retried task writes the same rows to the same place;
     exact copies of one row share a task.
+
+    With many principals most of the time goes into creating files, so a
+    task gets about ``files_per_task`` of them and moves them into place
+    itself; one by one at the end of the job would take longer than writing
+    them. The folder is complete once it holds ``_SUCCESS``.
     """
     # Rows by principal follow from the grants and the rows by employee; no extract is built to count it.
     per_employee = df.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_rows"))
-    sizes = entitled_rows(per_employee, access_grant, resource).groupBy("principal").agg(
-        F.ceil(F.sum("_rows") / rows_per_file).cast("long").alias("_files")
+    sizes = cut_lineage(
+        entitled_rows(per_employee, access_grant, resource)
+        .groupBy("principal")
+        .agg(F.ceil(F.sum("_rows") / rows_per_file).cast("long").alias("_files"))
     )
+    files = sizes.agg(F.sum("_files")).first()[0] or 0
     grants = access_grant.join(sizes, "principal")
     spread = entitled_rows(df, grants, resource, carry=["_files"]).withColumn(
         "_bucket", F.pmod(F.xxhash64(*df.columns), F.col("_files"))
     )
     (
-        spread.repartition("principal", "_bucket")
+        spread.repartition(files // files_per_task + 1, "principal", "_bucket")
         .drop("_files", "_bucket")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file)
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("principal")
         .parquet(out_path)
     )

@@ -234,10 +234,10 @@ def test_intake_numbering_skips_rejected(spark):
 
 def test_keys_are_counted_in_tasks_of_limited_size(spark):
     rows = spark.range(1000).selectExpr("id % 990 AS order_id", "id % 7 AS dish_id")
-    spread = quality.spread_by_key(rows, ("order_id",), rows_per_task=100)
-    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    spread = quality.spread_by_key(rows, ("order_id",), rows_per_task=100).withColumn("task", F.spark_partition_id())
+    sizes = spread.groupBy("task").count().collect()
     assert len(sizes) == 10 and max(r["count"] for r in sizes) < 200
-    assert spread.groupBy("order_id").agg(F.count_distinct(F.spark_partition_id()).alias("tasks")).where("tasks > 1").isEmpty()
+    assert spread.select("order_id", "task").distinct().count() == 990
 
 
 def test_references_are_compared_in_tasks_of_limited_size(spark, monkeypatch, capsys):
@@ -251,3 +251,13 @@ def test_references_are_compared_in_tasks_of_limited_size(spark, monkeypatch, ca
     missing.explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan and "Join" not in plan
+
+
+def test_extracts_of_many_principals_are_written_by_many_tasks(spark, scratch):
+    service = frame(spark, "order_service", [(i, 1, D("1.00")) for i in range(40)])
+    grants = frame(spark, "access_grant", [(f"p{i}", "tips", i) for i in range(40)])
+    written = jobs.run_extracts(service, grants, "tips", f"{scratch}/tips", files_per_task=4)
+    assert sorted((r.principal, r.employee_id) for r in written.collect()) == sorted((f"p{i}", i) for i in range(40))
+    files = [f.rsplit("/", 2)[1:] for f in written.inputFiles()]
+    assert len({principal for principal, _ in files}) == 40
+    assert len({name.split("-")[1] for _, name in files}) > 4
